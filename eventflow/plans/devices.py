@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from eventflow.functions.columns import parse_time
 from eventflow.operators.filters import where_equal
@@ -18,12 +19,20 @@ from eventflow.operators.messages import MESSAGE_ID, encode_json, payload_text
 from eventflow.operators.ordering import first_n
 from eventflow.operators.windows import running_count, sessions, sliding, tumbling
 from eventflow.plans.common import DEVICE, decoded, lookup, messages, one_per_message, run_folder
-from eventflow.session import join_path
+from eventflow.session import configure, join_path
+from eventflow.sources.files import read_json
 from eventflow.streaming.queries import run_to_end, wait_any
 from eventflow.streaming.sinks import read_complete, read_landed_topic, read_output, read_upserts, write_stream, write_topic
 
 IPHONE_TOPIC = "iPhone_devices"
 
+# Reference SQL (DuckDB): every distinct message of the topic, envelope unchanged.
+TOPIC_LANDING_SQL = (
+    'SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM device_feed'
+)
+# The clickstream subset of a device event, read as text; eventTime is then parsed.
+CLICKSTREAM_TEXT = StructType([StructField(n, StringType()) for n in ("id", "eventTime", "clickedResource")])
+
 
 def device_events(spark: SparkSession, tables_dir: str, *, streaming: bool = False, keep=()) -> DataFrame:
     """Decoded device events with the message id columns, one row per landed row."""
@@ -240,3 +249,20 @@ def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = run_folder(spark, "topic_landing")
     run_to_end(write_stream(rows, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])
+
+
+def ingest_clickstream(spark: SparkSession, folder: str, name: str = "clickstream_ingest") -> DataFrame:
+    """Stream the JSON-lines files of ``folder`` into a table of id, eventTime, clickedResource.
+
+    Lines decode under the declared clickstream schema: names match
+    case-sensitively, a line that is not one JSON object gives nulls, and
+    eventTime is a timestamp (null unless ``yyyy-MM-dd HH:mm:ss[.fraction]``).
+    The checkpoint makes a restart continue with the unread files, without
+    repeats.
+    """
+    configure(spark)
+    lines = read_json(spark, folder, CLICKSTREAM_TEXT, streaming=True)
+    rows = lines.select("id", parse_time("eventTime").alias("eventTime"), "clickedResource")
+    paths = run_folder(spark, name)
+    run_to_end(write_stream(rows, paths["out"], paths["checkpoint"], mode="append"))
+    return read_output(spark, paths["out"])
