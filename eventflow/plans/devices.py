@@ -39,11 +39,20 @@ def device_events(spark: SparkSession, tables_dir: str, *, streaming: bool = Fal
     return decoded(messages(spark, tables_dir, "device_feed", streaming=streaming), DEVICE, keep=keep)
 
 
+def _with_time(df: DataFrame) -> DataFrame:
+    return df.withColumn("event_time", parse_time("eventTime"))
+
+
 def _timed(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_time", parse_time("eventTime")).where(F.col("event_time").isNotNull())
+    return df.where(F.col("event_time").isNotNull())
 
 
 def _per_message(df: DataFrame, *cols: str) -> DataFrame:
+    """One row per message with ``cols``.
+
+    Filters on decoded fields go after this step: placed before it, Spark
+    would push them under the decoding projection and parse each payload twice.
+    """
     return one_per_message(df.select(*MESSAGE_ID, *cols)).select(*cols)
 
 
@@ -57,13 +66,13 @@ def user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     final state the watermarked ``device_activity`` stream converges to when
     nothing is dropped.
     """
-    events = _per_message(_timed(device_events(spark, tables_dir)), "id", "event_time")
+    events = _timed(_per_message(_with_time(device_events(spark, tables_dir)), "id", "event_time"))
     return tumbling(events, "event_time", "15 minutes", ["id"])
 
 
 def device_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's sessions of device events, closed after 5 minutes without one."""
-    events = _per_message(_timed(device_events(spark, tables_dir)), "id", "event_time")
+    events = _timed(_per_message(_with_time(device_events(spark, tables_dir)), "id", "event_time"))
     return sessions(events, "event_time", "5 minutes", ["id"])
 
 
@@ -75,7 +84,7 @@ def location_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     holding a tenth of all events costs no more than any other); a user listed
     k times adds its count to each of its k locations.
     """
-    events = _per_message(_timed(device_events(spark, tables_dir)), "id", "event_time")
+    events = _timed(_per_message(_with_time(device_events(spark, tables_dir)), "id", "event_time"))
     per_user = tumbling(events, "event_time", "15 minutes", ["id"])
     users = lookup(spark, tables_dir).select("id", "location")
     located = per_user.join(users, on="id", how="inner")
@@ -93,21 +102,27 @@ def device_decode(spark: SparkSession, tables_dir: str, quarantine: str | None =
 
     Payloads that are null, empty, not UTF-8 or not one JSON object are also
     written, with partition, offset and raw bytes, to the ``quarantine`` table
-    (by default a new folder under ``spark.checkpoint.dir``).
+    (by default a new folder under ``spark.checkpoint.dir``).  The payloads are
+    decoded once into a table under the run folder, which both outputs read.
     """
     raw = messages(spark, tables_dir, "device_feed")
     rows = decoded(raw, DEVICE, keep=["value"], corrupt="undecodable")
-    rows = one_per_message(rows)
-    target = quarantine or run_folder(spark, "device_quarantine")["out"]
+    rows = rows.select(
+        *MESSAGE_ID, *DEVICE.fieldNames(), parse_time("eventTime").alias("event_time"), "undecodable",
+        F.when(F.col("undecodable"), F.col("value")).alias("value"),
+    )
+    # Decode once into a table; both outputs are read from it.
+    paths = run_folder(spark, "device_decode")
+    one_per_message(rows).write.parquet(paths["out"])
+    decoded_table = spark.read.parquet(paths["out"])
+    target = quarantine or join_path(paths["root"], "quarantine")
     (
-        rows.where("undecodable")
+        decoded_table.where("undecodable")
         .select("partition", "offset", "value")
         .write.mode("errorifexists")
         .parquet(target)
     )
-    return rows.select(
-        "partition", "offset", *DEVICE.fieldNames(), parse_time("eventTime").alias("event_time")
-    )
+    return decoded_table.select("partition", "offset", *DEVICE.fieldNames(), "event_time")
 
 
 def device_first_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,9 +137,9 @@ def device_first_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def add_to_cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Device events whose clicked resource is exactly ``addToCart``."""
-    events = where_equal(device_events(spark, tables_dir), "clickedResource", "addToCart")
-    events = events.withColumn("eventTime", parse_time("eventTime"))
-    return _per_message(events, "id", "eventTime", "clickedResource")
+    events = device_events(spark, tables_dir).withColumn("eventTime", parse_time("eventTime"))
+    events = _per_message(events, "id", "eventTime", "clickedResource")
+    return where_equal(events, "clickedResource", "addToCart")
 
 
 # ------------------------------------------------------------ streaming jobs
@@ -138,30 +153,30 @@ def _upsert_windows(spark: SparkSession, name: str, counts: DataFrame, key: list
 
 def device_resource_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed device events per clicked resource in 10-minute windows, all late rows counted."""
-    events = _per_message(_timed(device_events(spark, tables_dir, streaming=True)), "clickedResource", "event_time")
+    events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "clickedResource", "event_time"))
     counts = tumbling(events, "event_time", "10 minutes", ["clickedResource"])
     return _upsert_windows(spark, "device_resource_windows", counts, ["clickedResource"])
 
 
 def device_type_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed device events per device type in 10-minute windows every 5 minutes."""
-    events = _per_message(_timed(device_events(spark, tables_dir, streaming=True)), "deviceType", "event_time")
+    events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "deviceType", "event_time"))
     counts = sliding(events, "event_time", "10 minutes", "5 minutes", ["deviceType"])
     return _upsert_windows(spark, "device_type_sliding", counts, ["deviceType"])
 
 
 def iphone_user_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed iPhone events per user in 15-minute windows."""
-    events = where_equal(device_events(spark, tables_dir, streaming=True), "deviceType", "iPhone")
-    events = _per_message(_timed(events), "id", "event_time")
+    events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "id", "deviceType", "event_time")
+    events = _timed(where_equal(events, "deviceType", "iPhone"))
     counts = tumbling(events, "event_time", "15 minutes", ["id"])
     return _upsert_windows(spark, "iphone_user_windows", counts, ["id"])
 
 
 def add_to_cart_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed add-to-cart events in 15-minute windows."""
-    events = where_equal(device_events(spark, tables_dir, streaming=True), "clickedResource", "addToCart")
-    events = _per_message(_timed(events), "event_time")
+    events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "clickedResource", "event_time")
+    events = _timed(where_equal(events, "clickedResource", "addToCart"))
     counts = tumbling(events, "event_time", "15 minutes")
     return _upsert_windows(spark, "add_to_cart_windows", counts, [])
 
@@ -195,7 +210,7 @@ def device_enrich_left(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def iphone_messages(events: DataFrame) -> DataFrame:
     """iPhone events re-encoded as messages: key = user id, value = compact JSON."""
-    kept = _per_message(where_equal(events, "deviceType", "iPhone"), *DEVICE.fieldNames())
+    kept = where_equal(_per_message(events, *DEVICE.fieldNames()), "deviceType", "iPhone")
     return encode_json(kept, "id", DEVICE.fieldNames())
 
 
@@ -222,7 +237,7 @@ def device_activity(spark: SparkSession, tables_dir: str, servers: str | None =
     """
     paths = run_folder(spark, "device_activity")
     source = device_events(spark, tables_dir, streaming=True)
-    events = _per_message(_timed(source), "id", "event_time")
+    events = _timed(_per_message(_with_time(source), "id", "event_time"))
     counts = tumbling(events, "event_time", "15 minutes", ["id"], lateness="15 minutes")
     counts_out = join_path(paths["root"], "counts")
     landing = join_path(paths["root"], "topics")
