@@ -20,7 +20,11 @@ def _write_batch(folder, name, rows):
     cols = list(zip(*rows))
     table = pa.table({"topic": pa.array(cols[0], pa.string()), "partition": pa.array(cols[1], pa.int32()),
                       "offset": pa.array(cols[2], pa.int64()), "value": pa.array(cols[3], pa.string())})
-    pq.write_table(table, os.path.join(folder, name))
+    path = os.path.join(folder, name)
+    pq.write_table(table, path)
+    # The file source takes files in modification-time order; space them out.
+    stamp = 1_700_000_000 + 10 * len(os.listdir(folder))
+    os.utime(path, (stamp, stamp))
 
 
 def _words(spark, folder, lateness=None):
