@@ -11,6 +11,7 @@ out of every window.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,17 +87,38 @@ def sessions(
     aggs: Sequence[Column] | None = None,
     *,
     lateness: str | None = None,
+    split: timedelta | None = timedelta(hours=1),
 ) -> DataFrame:
     """Per key, merge events into sessions that close after ``gap`` without one.
 
     A session is ``[first, last + gap)``; events exactly ``gap`` apart share a
-    session.  Columns: the keys, ``window_start``, ``window_end``, aggregates.
-    Sessions are merged within each task before the shuffle on the key, so a
-    hot key reaches its task as partial sessions rather than raw events.
+    session.  Columns: the keys, ``window_start``, ``window_end``, aggregates
+    (default: ``count``).
+
+    On a table, row counts are sessionized in two steps so that a key holding a
+    large share of all events is never one task: first per key and ``split``
+    time bucket (a hot key spreads over its buckets), then the partial
+    sessions of each key are merged, those touching within ``gap`` joining up.
+    The second step sees one row per partial session, not per event.  With
+    custom ``aggs``, or ``split=None``, one session-window aggregation is used.
     On a stream, sessions need ``lateness`` and are emitted when closed.
     """
     timed = with_event_time(df.where(F.col(time).isNotNull()), time, lateness)
-    counted = timed.groupBy(*keys, F.session_window(time, gap).alias("session")).agg(*_aggs(aggs))
+    if df.isStreaming or aggs or split is None:
+        counted = timed.groupBy(*keys, F.session_window(time, gap).alias("session")).agg(*_aggs(aggs))
+    else:
+        width = int(split.total_seconds() * 1_000_000)
+        bucket = F.floor(F.unix_micros(time) / F.lit(width)).alias("_bucket")
+        partial = timed.groupBy(*keys, bucket, F.session_window(time, gap).alias("_s")).agg(
+            F.count(F.lit(1)).alias("_n")
+        )
+        partial = partial.select(*keys, F.col("_s.start").alias("_start"), F.col("_s.end").alias("_end"), "_n")
+        span = F.make_interval(
+            secs=((F.unix_micros("_end") - F.unix_micros("_start")) / F.lit(1_000_000)).cast("decimal(18,6)")
+        )
+        counted = partial.groupBy(*keys, F.session_window("_start", span).alias("session")).agg(
+            F.sum("_n").alias("count")
+        )
     names = [c for c in counted.columns if c not in ("session", *keys)]
     return counted.select(
         *keys,

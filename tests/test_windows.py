@@ -54,3 +54,32 @@ def test_word_count_drops_empty_tokens(spark):
 def test_running_count_null_key(spark):
     df = spark.createDataFrame([("a",), (None,), ("a",)], "k string")
     assert Counter(tuple(r) for r in running_count(df, ["k"]).collect()) == Counter([("a", 2), (None, 1)])
+
+
+def test_sessions_across_split_buckets(spark):
+    df = _ts(spark, [
+        ("2024-01-01 12:58:00", "x"), ("2024-01-01 13:02:00", "x"),  # crosses the hour: one session
+        ("2024-01-01 13:55:00", "y"), ("2024-01-01 14:00:00", "y"),  # exactly one gap across the hour
+        ("2024-01-01 14:00:00", "y"),  # repeated time
+    ])
+    got = sorted(tuple(r) for r in sessions(df, "t", "5 minutes", ["k"]).collect())
+    assert got == [
+        ("x", datetime(2024, 1, 1, 12, 58), datetime(2024, 1, 1, 13, 7), 2),
+        ("y", datetime(2024, 1, 1, 13, 55), datetime(2024, 1, 1, 14, 5), 3),
+    ]
+
+
+def test_two_step_sessions_equal_one_step(spark):
+    import random
+    from datetime import timedelta
+
+    rnd = random.Random(7)
+    base = datetime(2024, 1, 1)
+    rows, t = [], base
+    for _ in range(3000):
+        t += timedelta(seconds=rnd.choice([1, 30, 200, 299, 300, 301, 900, 4000]))
+        rows.append((t.strftime("%Y-%m-%d %H:%M:%S"), rnd.choice(["hot"] * 8 + ["a", "b"])))
+    df = _ts(spark, rows)
+    two = Counter(tuple(r) for r in sessions(df, "t", "5 minutes", ["k"]).collect())
+    one = Counter(tuple(r) for r in sessions(df, "t", "5 minutes", ["k"], split=None).collect())
+    assert two == one
