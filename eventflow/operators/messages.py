@@ -23,14 +23,28 @@ def _as_text(df: DataFrame, col: str) -> Column:
     return F.col(col)
 
 
-def distinct_messages(df: DataFrame, id_columns: Sequence[str] = MESSAGE_ID) -> DataFrame:
+def distinct_messages(
+    df: DataFrame,
+    id_columns: Sequence[str] = MESSAGE_ID,
+    *,
+    within: tuple[str, str] | None = None,
+) -> DataFrame:
     """Keep one row per message, identified by topic, partition and offset.
 
     A topic landed twice holds verbatim copies under the same position; a
     payload the producer sent again has a new offset and is kept.  Project the
     columns a job needs before calling this, so the shuffle on the message id
-    carries only those.  On a stream the seen ids are kept as state.
+    carries only those.
+
+    On a stream every id seen is kept as state, which is exact but grows with
+    the input.  ``within=(time_column, delay)`` bounds it: copies are removed
+    while their broker time is within ``delay`` of the latest seen, and the
+    state is dropped after that.  Rows older than that horizon are then
+    dropped as late, so choose a delay longer than any replay lag.
     """
+    if within is not None and df.isStreaming:
+        time_column, delay = within
+        return df.withWatermark(time_column, delay).dropDuplicatesWithinWatermark(list(id_columns))
     return df.dropDuplicates(list(id_columns))
 
 

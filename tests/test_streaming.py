@@ -104,3 +104,19 @@ def test_complete_mode_restart_does_not_recount(spark, workdir):
     run()
     run()
     assert dict((r.word, r["count"]) for r in read_complete(spark, out).collect()) == {"dog": 2, "cat": 1}
+
+
+def test_bounded_copy_removal(spark, workdir):
+    from pyspark.sql.types import StructType
+
+    src = os.path.join(workdir, "in")
+    os.makedirs(src)
+    rows = [("w", 0, 0, "a", datetime(2024, 1, 1, 12, 0)), ("w", 0, 0, "a", datetime(2024, 1, 1, 12, 0)),
+            ("w", 0, 1, "b", datetime(2024, 1, 1, 12, 1))]
+    spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string, timestamp timestamp") \
+        .write.parquet(os.path.join(src, "b0"))
+    schema = StructType.fromDDL("topic string, partition int, offset bigint, value string, timestamp timestamp")
+    s = spark.readStream.schema(schema).parquet(os.path.join(src, "b0"))
+    out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
+    run_to_end(write_stream(distinct_messages(s, within=("timestamp", "1 day")), out, ck, mode="append"))
+    assert sorted(r.offset for r in read_output(spark, out).collect()) == [0, 1]
