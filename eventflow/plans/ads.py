@@ -153,3 +153,37 @@ __all__ = [
     "impression_decode",
     "impression_window_counts",
 ]
+
+
+def campaign_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign name and UTC day of the impression: impressions, impressions
+    followed by at least one click on the same ad within the hour, paired
+    clicks, and the click-through rate (clicked impressions / impressions).
+
+    Impression messages with a valid time count; clicks per impression come
+    from the interval join, grouped by the impression's message id, and join
+    back to the impressions on that id.
+    """
+    imps = impressions(spark, tables_dir).where(F.col("impressionTime").isNotNull()).select(
+        "partition", "offset", "impressionAdId", "impressionTime", "impressionName"
+    )
+    clks = clicks(spark, tables_dir).select("clickAdId", "clickTime")
+    per_impression = (
+        _pairs(imps, clks)
+        .groupBy(F.col("partition").alias("p"), F.col("offset").alias("o"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    ids = imps.withColumnRenamed("partition", "p").withColumnRenamed("offset", "o")
+    joined = ids.join(per_impression, on=["p", "o"], how="left_outer")
+    daily = tumbling(
+        joined,
+        "impressionTime",
+        "1 day",
+        ["impressionName"],
+        [
+            F.count(F.lit(1)).alias("impressions"),
+            F.count("clicks").alias("clicked_impressions"),
+            F.coalesce(F.sum("clicks"), F.lit(0)).alias("clicks"),
+        ],
+    )
+    return daily.withColumn("click_through_rate", F.col("clicked_impressions") / F.col("impressions"))

@@ -149,3 +149,11 @@ def test_session_event_counts(spark, tables):
 def test_rate_fan_out(spark, tables):
     assert _rows(rate.rate_fan_out(spark, tables)) == Counter({("5", "15"): 1, ("7", "21"): 1})
     assert _rows(rate.rate_multiples(spark, tables)) == Counter({(5, 10, 15): 1, (7, 14, 21): 1})
+
+
+def test_campaign_daily_funnel(spark, tables):
+    day, next_day = datetime(2024, 3, 1), datetime(2024, 3, 2)
+    assert _rows(ads.campaign_daily_funnel(spark, tables)) == Counter({
+        (day, next_day, "Spring", 2, 2, 3, 1.0): 1,
+        (day, next_day, None, 1, 0, 0, 0.0): 1,
+    })
