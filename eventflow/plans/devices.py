@@ -26,7 +26,7 @@ from eventflow.streaming.sinks import read_complete, read_landed_topic, read_out
 
 IPHONE_TOPIC = "iPhone_devices"
 
-# Reference SQL (DuckDB): every distinct message of the topic, envelope unchanged.
+# Expected result, as DuckDB SQL: every distinct message of the topic, envelope unchanged.
 TOPIC_LANDING_SQL = (
     'SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM device_feed'
 )

@@ -15,7 +15,7 @@ from eventflow.streaming.sinks import read_landed_topic, read_output, write_stre
 
 FAN_OUT_TOPIC = "multi_query_streams"
 
-# Reference SQL (DuckDB) for the three counter outputs.
+# Expected result, as DuckDB SQL for the three counter outputs.
 RATE_MULTIPLES_SQL = "SELECT value, 2 * value AS double_value, 3 * value AS triple_value FROM rate_ticks"
 RATE_DOUBLES_SQL = "SELECT value, 2 * value AS double_value FROM rate_ticks"
 RATE_MESSAGES_SQL = "SELECT CAST(value AS VARCHAR) AS key, CAST(3 * value AS VARCHAR) AS value FROM rate_ticks"

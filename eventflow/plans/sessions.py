@@ -18,10 +18,10 @@ from eventflow.streaming.sinks import read_output, write_stream
 _LINE_TIME = strict_time("string_split(value, ',')[2]")
 _PARSED_LINES = f"SELECT string_split(value, ',')[1] AS eventId, {_LINE_TIME} AS event_time FROM session_lines"
 
-# Reference SQL (DuckDB): every line as eventId and parsed time.
+# Expected result, as DuckDB SQL: every line as eventId and parsed time.
 SESSION_LINE_PARSE_SQL = _PARSED_LINES
 
-# Reference SQL (DuckDB): 5-minute-gap sessions per eventId; a gap of exactly
+# Expected result, as DuckDB SQL: 5-minute-gap sessions per eventId; a gap of exactly
 # 5 minutes keeps the session open.
 SESSION_EVENT_COUNTS_SQL = f"""
 WITH e AS (SELECT * FROM ({_PARSED_LINES}) WHERE event_time IS NOT NULL),

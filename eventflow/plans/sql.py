@@ -1,4 +1,4 @@
-"""Pieces shared by the reference SQL (DuckDB) that states what some jobs return.
+"""Pieces shared by the DuckDB SQL that states what some jobs return.
 
 The SQL itself sits beside each job, as a module constant ending in ``_SQL``.
 """

@@ -8,7 +8,7 @@ from eventflow.plans.common import USER
 from eventflow.session import configure
 from eventflow.sources.files import read_json
 
-# Reference SQL (DuckDB): users read back from JSON equal the table as a multiset.
+# Expected result, as DuckDB SQL: users read back from JSON equal the table as a multiset.
 USER_DETAILS_SQL = "SELECT id, name, location FROM user_details"
 
 

@@ -25,10 +25,10 @@ _PARSED_WORDS = (
 )
 _TIMED = f"SELECT event_time, word FROM ({_PARSED_WORDS}) WHERE event_time IS NOT NULL"
 
-# Reference SQL (DuckDB): each timed word message split and parsed.
+# Expected result, as DuckDB SQL: each timed word message split and parsed.
 TIMED_WORD_PARSE_SQL = _PARSED_WORDS
 
-# Reference SQL (DuckDB): words per 10-minute tumbling window, late rows included.
+# Expected result, as DuckDB SQL: words per 10-minute tumbling window, late rows included.
 TUMBLING_WORD_COUNTS_SQL = f"""
 SELECT time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
        time_bucket(INTERVAL 10 MINUTE, event_time) + INTERVAL 10 MINUTE AS window_end,
@@ -36,7 +36,7 @@ SELECT time_bucket(INTERVAL 10 MINUTE, event_time) AS window_start,
 FROM ({_TIMED}) GROUP BY ALL
 """
 
-# Reference SQL (DuckDB): words per 10-minute window starting every 5 minutes.
+# Expected result, as DuckDB SQL: words per 10-minute window starting every 5 minutes.
 SLIDING_WORD_COUNTS_SQL = f"""
 SELECT time_bucket(INTERVAL 5 MINUTE, event_time) - i * INTERVAL 5 MINUTE AS window_start,
        time_bucket(INTERVAL 5 MINUTE, event_time) - i * INTERVAL 5 MINUTE + INTERVAL 10 MINUTE AS window_end,
@@ -44,21 +44,21 @@ SELECT time_bucket(INTERVAL 5 MINUTE, event_time) - i * INTERVAL 5 MINUTE AS win
 FROM ({_TIMED}), range(2) r(i) GROUP BY ALL
 """
 
-# Reference SQL (DuckDB): the windows a 10-minute lateness allowance has closed
+# Expected result, as DuckDB SQL: the windows a 10-minute lateness allowance has closed
 # once the whole input is read, with their full counts.
 CLOSED_WORD_WINDOWS_SQL = f"""
 SELECT * FROM ({TUMBLING_WORD_COUNTS_SQL})
 WHERE window_end <= (SELECT max(event_time) FROM ({_TIMED})) - INTERVAL 10 MINUTE
 """
 
-# Reference SQL (DuckDB): running count of every space-separated token.
+# Expected result, as DuckDB SQL: running count of every space-separated token.
 LINE_WORD_COUNT_SQL = """
 SELECT token AS value, count(*) AS count
 FROM (SELECT unnest(string_split(value, ' ')) AS token FROM text_lines)
 WHERE token <> '' GROUP BY token
 """
 
-# Reference SQL (DuckDB): the lines, as they were staged.
+# Expected result, as DuckDB SQL: the lines, as they were staged.
 TEXT_LINES_SQL = "SELECT value FROM text_lines"
 
 

@@ -17,7 +17,10 @@ def test_interval_join_bounds(spark):
          (None, "2024-01-01 10:00:00"), ("ad2", "2024-01-01 10:00:00")],
         "cad string, ct string").withColumn("ct", F.to_timestamp("ct"))
     got = sorted(tuple(r) for r in interval_join(imps, clicks, "ad", "cad", "it", "ct").collect())
-    t = lambda h, m, s=0: datetime(2024, 1, 1, h, m, s)
+
+    def t(h, m, s=0):
+        return datetime(2024, 1, 1, h, m, s)
+
     assert got == sorted([
         ("ad1", t(10, 0), "ad1", t(10, 0)),
         ("ad1", t(10, 0), "ad1", t(11, 0)),
