@@ -16,6 +16,7 @@ def enrich(
     how: str = "inner",
     *,
     columns: Sequence[str] | None = None,
+    spread: int = 1,
 ) -> DataFrame:
     """Add the ``lookup`` columns of the matching rows to each event.
 
@@ -26,6 +27,10 @@ def enrich(
     ``events``.  ``events`` may be a stream and ``lookup`` a table; Spark
     broadcasts the lookup when its estimated size is under
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides otherwise.
+
+    Streams get no adaptive skew handling.  With ``spread`` above 1, the events of a key
+    are dealt over so many shuffle keys by a hash of their content, and each
+    lookup row is repeated for all of them, so a hot key does not stay in one task.
     """
     if how not in ("inner", "left_outer", "left"):
         raise ValueError("enrich supports inner and left_outer joins")
@@ -35,7 +40,12 @@ def enrich(
     if clashes:
         raise ValueError(f"lookup columns {sorted(clashes)} already exist in the events")
     side = lookup.select(F.col(right_key).alias(left_key), *keep)
-    return events.join(side, on=left_key, how=how)
+    if spread <= 1:
+        return events.join(side, on=left_key, how=how)
+    part = "_part"
+    dealt = events.withColumn(part, F.pmod(F.xxhash64(*events.columns), F.lit(spread)).cast("int"))
+    repeated = side.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    return dealt.join(repeated, on=[left_key, part], how=how).drop(part)
 
 
 def _micros(d: timedelta) -> int:

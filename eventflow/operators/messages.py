@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from eventflow.functions.columns import field_at, utf8_text
 
@@ -75,22 +75,15 @@ def decode_json(
     name marks those undecodable payloads.
     """
     keep = list(keep)
-    text = _as_text(df, col)
-    if corrupt is None:
-        parsed = F.from_json(text, schema, _JSON_OPTIONS)
-        return df.select(*keep, parsed.alias("_decoded")).select(*keep, "_decoded.*")
-    raw = "_raw_record"
-    with_raw = StructType(list(schema.fields) + [StructField(raw, StringType())])
-    parsed = F.from_json(text, with_raw, {**_JSON_OPTIONS, "columnNameOfCorruptRecord": raw})
-    decoded = df.select(*keep, text.alias("_text"), parsed.alias("_decoded"))
-    bad = (
-        F.col("_text").isNull()
-        | (F.length("_text") == 0)
-        | F.col("_decoded").isNull()
-        | F.col(f"_decoded.{raw}").isNotNull()
-    )
-    fields = [F.col(f"_decoded.{f.name}").alias(f.name) for f in schema.fields]
-    return decoded.select(*keep, *fields, bad.alias(corrupt))
+    # As the only element of an array, a payload can hold neither several objects nor trailing text.
+    listed = F.concat(F.lit("["), _as_text(df, col), F.lit("]"))
+    parsed = F.from_json(listed, ArrayType(schema), _JSON_OPTIONS)
+    decoded = df.select(*keep, parsed.alias("_decoded"))
+    record = F.when(F.size("_decoded") == 1, F.col("_decoded")[0])
+    fields = [record[f.name].alias(f.name) for f in schema.fields]
+    if corrupt is not None:
+        fields.append(record.isNull().alias(corrupt))
+    return decoded.select(*keep, *fields)
 
 
 def decode_delimited(

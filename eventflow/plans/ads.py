@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.columns import parse_time
@@ -45,6 +45,26 @@ def _pairs(imps: DataFrame, clks: DataFrame, **lateness) -> DataFrame:
     )
 
 
+def _tally(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """How many ``rows`` there are of each combination of ``columns``.
+
+    Joining tallies and multiplying them counts pairs without building each one.
+    """
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias(name))
+
+
+def _pair_count() -> Column:
+    """The pairs behind joined tallies ``shown`` and ``clicked``."""
+    return F.sum(F.col("shown") * F.col("clicked")).alias("count")
+
+
+def _clicks_after(imps: DataFrame, clks: DataFrame) -> DataFrame:
+    """Clicks within the hour after each ad and impression time that has any."""
+    moments = imps.select("impressionAdId", "impressionTime").distinct()
+    pairs = _pairs(moments, _tally(clks, "clicks", "clickAdId", "clickTime"))
+    return pairs.groupBy("impressionAdId", "impressionTime").agg(F.sum("clicks").alias("clicks"))
+
+
 def impression_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impression messages decoded: partition, offset, ad id, parsed time, campaign name."""
     return impressions(spark, tables_dir).select("partition", "offset", *IMPRESSION.fieldNames())
@@ -69,16 +89,15 @@ def ad_click_through(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("offset").alias("impression_offset"),
         *IMPRESSION.fieldNames(),
     )
-    clks = clicks(spark, tables_dir).select("clickAdId", "clickTime")
-    keys = ["impression_partition", "impression_offset", *IMPRESSION.fieldNames()]
-    return _pairs(imps, clks).groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
+    counted = imps.join(_clicks_after(imps, clicks(spark, tables_dir)), ["impressionAdId", "impressionTime"])
+    return counted.select(*imps.columns, "clicks")
 
 
 def campaign_hourly_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paired clicks per campaign name and one-hour window of the click time."""
-    imps = impressions(spark, tables_dir).select("impressionAdId", "impressionTime", "impressionName")
-    clks = clicks(spark, tables_dir).select("clickAdId", "clickTime")
-    return tumbling(_pairs(imps, clks), "clickTime", "1 hour", ["impressionName"])
+    imps = _tally(impressions(spark, tables_dir), "shown", *IMPRESSION.fieldNames())
+    clks = _tally(clicks(spark, tables_dir), "clicked", "clickAdId", "clickTime")
+    return tumbling(_pairs(imps, clks), "clickTime", "1 hour", ["impressionName"], [_pair_count()])
 
 
 def ad_click_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,9 +106,9 @@ def ad_click_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs are counted per user and hour before the lookup join, so the join
     sees one row per user and hour; a user listed k times counts k times.
     """
-    imps = impressions(spark, tables_dir).select("impressionAdId", "impressionTime")
-    clks = clicks(spark, tables_dir).select("userId", "clickAdId", "clickTime")
-    per_user = tumbling(_pairs(imps, clks), "clickTime", "1 hour", ["userId"])
+    imps = _tally(impressions(spark, tables_dir), "shown", "impressionAdId", "impressionTime")
+    clks = _tally(clicks(spark, tables_dir), "clicked", *CLICK.fieldNames())
+    per_user = tumbling(_pairs(imps, clks), "clickTime", "1 hour", ["userId"], [_pair_count()])
     users = lookup(spark, tables_dir).select(F.col("id").alias("userId"), "location")
     located = per_user.join(users, on="userId", how="inner")
     return located.groupBy("window_start", "window_end", "location").agg(F.sum("count").alias("count"))
@@ -98,35 +117,35 @@ def ad_click_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streaming jobs
 
 
-def impression_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def impression_window_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed impressions per campaign name in one-hour windows, all late rows counted."""
     rows = impressions(spark, tables_dir, streaming=True).select("impressionName", "impressionTime")
     counts = tumbling(rows, "impressionTime", "1 hour", ["impressionName"])
-    paths = run_folder(spark, "impression_window_counts")
+    paths = run_folder(spark, "impression_window_counts", run_dir)
     run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
     return read_upserts(spark, paths["out"], ["window_start", "window_end", "impressionName"])
 
 
-def click_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_window_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed clicks per ad in 15-minute windows of the click time."""
     rows = clicks(spark, tables_dir, streaming=True).select("clickAdId", "clickTime")
     counts = tumbling(rows, "clickTime", "15 minutes", ["clickAdId"])
-    paths = run_folder(spark, "click_window_counts")
+    paths = run_folder(spark, "click_window_counts", run_dir)
     run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
     return read_upserts(spark, paths["out"], ["window_start", "window_end", "clickAdId"])
 
 
-def click_user_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+def click_user_enrich(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed clicks with the clicking user's name and location, or nulls when unknown."""
     rows = clicks(spark, tables_dir, streaming=True).select(*CLICK.fieldNames())
     users = lookup(spark, tables_dir).select(F.col("id"), "name", "location")
-    joined = enrich(rows, users, ("userId", "id"), "left_outer")
-    paths = run_folder(spark, "click_user_enrich")
+    joined = enrich(rows, users, ("userId", "id"), "left_outer", spread=8)
+    paths = run_folder(spark, "click_user_enrich", run_dir)
     run_to_end(write_stream(joined, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])
 
 
-def impression_click_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+def impression_click_join(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Stream-stream pairing of impressions and clicks within the hour.
 
     Impressions allow 60 minutes of lateness and clicks 120; the watermarks
@@ -136,45 +155,21 @@ def impression_click_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     imps = impressions(spark, tables_dir, streaming=True).select(*IMPRESSION.fieldNames())
     clks = clicks(spark, tables_dir, streaming=True).select(*CLICK.fieldNames())
     pairs = _pairs(imps, clks, left_lateness="60 minutes", right_lateness="120 minutes").select(*PAIR_COLUMNS)
-    paths = run_folder(spark, "impression_click_join")
+    paths = run_folder(spark, "impression_click_join", run_dir)
     run_to_end(write_stream(pairs, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])
 
 
-__all__ = [
-    "ad_click_locations",
-    "ad_click_through",
-    "campaign_hourly_clicks",
-    "click_decode",
-    "click_user_enrich",
-    "click_window_counts",
-    "impression_click_join",
-    "impression_click_pairs",
-    "impression_decode",
-    "impression_window_counts",
-]
-
-
 def campaign_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per campaign name and UTC day of the impression: impressions, impressions
     followed by at least one click on the same ad within the hour, paired
     clicks, and the click-through rate (clicked impressions / impressions).
 
-    Impression messages with a valid time count; clicks per impression come
-    from the interval join, grouped by the impression's message id, and join
-    back to the impressions on that id.
+    Impression messages with a valid time count; their clicks are counted per ad
+    and impression time, and joined back on both.
     """
-    imps = impressions(spark, tables_dir).where(F.col("impressionTime").isNotNull()).select(
-        "partition", "offset", "impressionAdId", "impressionTime", "impressionName"
-    )
-    clks = clicks(spark, tables_dir).select("clickAdId", "clickTime")
-    per_impression = (
-        _pairs(imps, clks)
-        .groupBy(F.col("partition").alias("p"), F.col("offset").alias("o"))
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
-    ids = imps.withColumnRenamed("partition", "p").withColumnRenamed("offset", "o")
-    joined = ids.join(per_impression, on=["p", "o"], how="left_outer")
+    imps = impressions(spark, tables_dir).where(F.col("impressionTime").isNotNull()).select(*IMPRESSION.fieldNames())
+    joined = imps.join(_clicks_after(imps, clicks(spark, tables_dir)), ["impressionAdId", "impressionTime"], "left_outer")
     daily = tumbling(
         joined,
         "impressionTime",

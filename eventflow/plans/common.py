@@ -40,10 +40,17 @@ def table(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
 
 
-def messages(spark: SparkSession, tables_dir: str, name: str, *, streaming: bool = False) -> DataFrame:
-    """A landed topic's message rows, as a batch or a stream."""
+def messages(
+    spark: SparkSession, tables_dir: str, name: str, *, streaming: bool = False, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A landed topic's message rows, as a batch or a stream.
+
+    ``max_files_per_trigger`` bounds a micro-batch.  With a lateness allowance, use it
+    only on files landed in broker order: rows of earlier files would else count as late.
+    """
     configure(spark)
-    return read_table(spark, table(tables_dir, name), schema=ENVELOPE, streaming=streaming)
+    return read_table(spark, table(tables_dir, name), schema=ENVELOPE, streaming=streaming,
+                      max_files_per_trigger=max_files_per_trigger)
 
 
 def decoded(
@@ -58,8 +65,12 @@ def decoded(
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """Drop landed copies of a message, then the message id columns not asked for."""
-    return distinct_messages(df)
+    """Drop landed copies of a message.
+
+    Copies are equal in every column, so a table needs no choice among them;
+    a stream keeps only message ids as state.
+    """
+    return distinct_messages(df) if df.isStreaming else df.distinct()
 
 
 def lookup(spark: SparkSession, tables_dir: str, name: str = "user_details") -> DataFrame:
@@ -68,7 +79,11 @@ def lookup(spark: SparkSession, tables_dir: str, name: str = "user_details") ->
     return spark.read.parquet(table(tables_dir, name))
 
 
-def run_folder(spark: SparkSession, name: str) -> dict[str, str]:
-    """Output and checkpoint paths for one run of a streaming job."""
-    root = scratch_dir(spark, name)
+def run_folder(spark: SparkSession, name: str, run_dir: str | None = None) -> dict[str, str]:
+    """Output and checkpoint paths of a streaming job.
+
+    A job given the ``run_dir`` of an earlier run resumes it: it reads only what is
+    new and adds to the same output.  Without one it starts afresh in a new folder.
+    """
+    root = run_dir or scratch_dir(spark, name)
     return {"root": root, "out": join_path(root, "out"), "checkpoint": join_path(root, "checkpoint")}

@@ -15,12 +15,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from eventflow.functions.columns import parse_time
 from eventflow.operators.filters import where_equal
 from eventflow.operators.joins import enrich
-from eventflow.operators.messages import MESSAGE_ID, encode_json, payload_text
+from eventflow.operators.messages import MESSAGE_ID, decode_json, encode_json, payload_text
 from eventflow.operators.ordering import first_n
 from eventflow.operators.windows import running_count, sessions, sliding, tumbling
 from eventflow.plans.common import DEVICE, decoded, lookup, messages, one_per_message, run_folder
 from eventflow.session import configure, join_path
-from eventflow.sources.files import read_json
+from eventflow.sources.files import read_lines
 from eventflow.streaming.queries import run_to_end, wait_any
 from eventflow.streaming.sinks import read_complete, read_landed_topic, read_output, read_upserts, write_stream, write_topic
 
@@ -145,67 +145,67 @@ def add_to_cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ streaming jobs
 
 
-def _upsert_windows(spark: SparkSession, name: str, counts: DataFrame, key: list[str]) -> DataFrame:
-    paths = run_folder(spark, name)
+def _upsert_windows(spark: SparkSession, name: str, counts: DataFrame, key: list[str], run_dir: str | None = None) -> DataFrame:
+    paths = run_folder(spark, name, run_dir)
     run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
     return read_upserts(spark, paths["out"], ["window_start", "window_end", *key])
 
 
-def device_resource_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_resource_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed device events per clicked resource in 10-minute windows, all late rows counted."""
     events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "clickedResource", "event_time"))
     counts = tumbling(events, "event_time", "10 minutes", ["clickedResource"])
-    return _upsert_windows(spark, "device_resource_windows", counts, ["clickedResource"])
+    return _upsert_windows(spark, "device_resource_windows", counts, ["clickedResource"], run_dir)
 
 
-def device_type_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_type_sliding(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed device events per device type in 10-minute windows every 5 minutes."""
     events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "deviceType", "event_time"))
     counts = sliding(events, "event_time", "10 minutes", "5 minutes", ["deviceType"])
-    return _upsert_windows(spark, "device_type_sliding", counts, ["deviceType"])
+    return _upsert_windows(spark, "device_type_sliding", counts, ["deviceType"], run_dir)
 
 
-def iphone_user_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def iphone_user_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed iPhone events per user in 15-minute windows."""
     events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "id", "deviceType", "event_time")
     events = _timed(where_equal(events, "deviceType", "iPhone"))
     counts = tumbling(events, "event_time", "15 minutes", ["id"])
-    return _upsert_windows(spark, "iphone_user_windows", counts, ["id"])
+    return _upsert_windows(spark, "iphone_user_windows", counts, ["id"], run_dir)
 
 
-def add_to_cart_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def add_to_cart_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed add-to-cart events in 15-minute windows."""
     events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "clickedResource", "event_time")
     events = _timed(where_equal(events, "clickedResource", "addToCart"))
     counts = tumbling(events, "event_time", "15 minutes")
-    return _upsert_windows(spark, "add_to_cart_windows", counts, [])
+    return _upsert_windows(spark, "add_to_cart_windows", counts, [], run_dir)
 
 
-def user_running_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_running_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count of device messages per user id, as a complete table."""
     events = _per_message(device_events(spark, tables_dir, streaming=True), "id")
-    paths = run_folder(spark, "user_running_counts")
+    paths = run_folder(spark, "user_running_counts", run_dir)
     run_to_end(write_stream(running_count(events, ["id"]), paths["out"], paths["checkpoint"], mode="complete"))
     return read_complete(spark, paths["out"])
 
 
-def _enrich_stream(spark: SparkSession, tables_dir: str, how: str, name: str) -> DataFrame:
+def _enrich_stream(spark: SparkSession, tables_dir: str, how: str, name: str, run_dir: str | None = None) -> DataFrame:
     events = _per_message(device_events(spark, tables_dir, streaming=True), *DEVICE.fieldNames())
     users = lookup(spark, tables_dir).select("id", "name", "location")
-    joined = enrich(events, users, "id", how)
-    paths = run_folder(spark, name)
+    joined = enrich(events, users, "id", how, spread=8)
+    paths = run_folder(spark, name, run_dir)
     run_to_end(write_stream(joined, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])
 
 
-def device_enrich_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_enrich_inner(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed device events with the matching users' name and location; unmatched events dropped."""
-    return _enrich_stream(spark, tables_dir, "inner", "device_enrich_inner")
+    return _enrich_stream(spark, tables_dir, "inner", "device_enrich_inner", run_dir)
 
 
-def device_enrich_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+def device_enrich_left(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed device events with the matching users' name and location, or nulls."""
-    return _enrich_stream(spark, tables_dir, "left_outer", "device_enrich_left")
+    return _enrich_stream(spark, tables_dir, "left_outer", "device_enrich_left", run_dir)
 
 
 def iphone_messages(events: DataFrame) -> DataFrame:
@@ -214,13 +214,13 @@ def iphone_messages(events: DataFrame) -> DataFrame:
     return encode_json(kept, "id", DEVICE.fieldNames())
 
 
-def iphone_device_feed(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+def iphone_device_feed(spark: SparkSession, tables_dir: str, servers: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Forward iPhone device events to topic ``iPhone_devices``.
 
     With ``servers`` the topic is on the broker; otherwise it is landed as
     Parquet under the run folder and read back.
     """
-    paths = run_folder(spark, "iphone_device_feed")
+    paths = run_folder(spark, "iphone_device_feed", run_dir)
     landing = join_path(paths["root"], "topics")
     feed = iphone_messages(device_events(spark, tables_dir, streaming=True))
     run_to_end(write_topic(feed, IPHONE_TOPIC, paths["checkpoint"], servers=servers, landing=landing))
@@ -228,14 +228,14 @@ def iphone_device_feed(spark: SparkSession, tables_dir: str, servers: str | None
     return landed.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
-def device_activity(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+def device_activity(spark: SparkSession, tables_dir: str, servers: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Two queries off one device stream: 15-minute counts per user with 15
     minutes of lateness (upserted), and the iPhone feed to topic ``iPhone_devices``.
 
     Each query has its own checkpoint; the job waits until either stops, then
     for the other, and returns the counts table.
     """
-    paths = run_folder(spark, "device_activity")
+    paths = run_folder(spark, "device_activity", run_dir)
     source = device_events(spark, tables_dir, streaming=True)
     events = _timed(_per_message(_with_time(source), "id", "event_time"))
     counts = tumbling(events, "event_time", "15 minutes", ["id"], lateness="15 minutes")
@@ -248,12 +248,12 @@ def device_activity(spark: SparkSession, tables_dir: str, servers: str | None =
             servers=servers, landing=landing,
         ),
     }
-    wait_any(spark, queries)
+    wait_any(queries)
     run_to_end(*queries.values())
     return read_upserts(spark, counts_out, ["window_start", "window_end", "id"])
 
 
-def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_landing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land every device_info message exactly once, from the earliest offsets.
 
     Copies (same partition and offset) are dropped with streaming state; the
@@ -261,12 +261,12 @@ def topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     same checkpoint neither loses nor repeats a message.
     """
     rows = one_per_message(messages(spark, tables_dir, "device_feed", streaming=True))
-    paths = run_folder(spark, "topic_landing")
+    paths = run_folder(spark, "topic_landing", run_dir)
     run_to_end(write_stream(rows, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])
 
 
-def ingest_clickstream(spark: SparkSession, folder: str, name: str = "clickstream_ingest") -> DataFrame:
+def ingest_clickstream(spark: SparkSession, folder: str, name: str = "clickstream_ingest", run_dir: str | None = None) -> DataFrame:
     """Stream the JSON-lines files of ``folder`` into a table of id, eventTime, clickedResource.
 
     Lines decode under the declared clickstream schema: names match
@@ -276,8 +276,8 @@ def ingest_clickstream(spark: SparkSession, folder: str, name: str = "clickstrea
     repeats.
     """
     configure(spark)
-    lines = read_json(spark, folder, CLICKSTREAM_TEXT, streaming=True)
+    lines = decode_json(read_lines(spark, folder, streaming=True), CLICKSTREAM_TEXT)
     rows = lines.select("id", parse_time("eventTime").alias("eventTime"), "clickedResource")
-    paths = run_folder(spark, name)
+    paths = run_folder(spark, name, run_dir)
     run_to_end(write_stream(rows, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])

@@ -27,15 +27,15 @@ def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table(tables_dir, "rate_ticks"), streaming=True)
 
 
-def rate_multiples(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rate_multiples(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Every tick's value beside its double and triple, appended per micro-batch."""
     out = multiples(ticks(spark, tables_dir), double_value=2, triple_value=3)
-    paths = run_folder(spark, "rate_multiples")
+    paths = run_folder(spark, "rate_multiples", run_dir)
     run_to_end(write_stream(out, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])
 
 
-def run_rate_fan_out(spark: SparkSession, tables_dir: str, servers: str | None = None) -> dict[str, str]:
+def run_rate_fan_out(spark: SparkSession, tables_dir: str, servers: str | None = None, run_dir: str | None = None) -> dict[str, str]:
     """Two independent queries off one tick stream definition.
 
     The message branch sends key = value and value = 3 * value, as text, to
@@ -44,7 +44,7 @@ def run_rate_fan_out(spark: SparkSession, tables_dir: str, servers: str | None =
     either query ends, then for the other.  Returns the output locations.
     """
     source = ticks(spark, tables_dir)
-    paths = run_folder(spark, "rate_fan_out")
+    paths = run_folder(spark, "rate_fan_out", run_dir)
     landing = join_path(paths["root"], "topics")
     doubles = join_path(paths["root"], "doubles")
     queries = fan_out(
@@ -59,18 +59,18 @@ def run_rate_fan_out(spark: SparkSession, tables_dir: str, servers: str | None =
             ),
         },
     )
-    wait_any(spark, queries)
+    wait_any(queries)
     run_to_end(*queries.values())
     return {"landing": landing, "doubles": doubles}
 
 
-def rate_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rate_fan_out(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The message branch of the counter fan-out: key and value (3 * value) as text."""
-    out = run_rate_fan_out(spark, tables_dir)
+    out = run_rate_fan_out(spark, tables_dir, run_dir=run_dir)
     landed = read_landed_topic(spark, out["landing"], FAN_OUT_TOPIC)
     return landed.select(F.col("key").cast("string"), F.col("value").cast("string"))
 
 
-def rate_double_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rate_double_branch(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The second branch of the counter fan-out: value and double_value."""
-    return read_output(spark, run_rate_fan_out(spark, tables_dir)["doubles"])
+    return read_output(spark, run_rate_fan_out(spark, tables_dir, run_dir=run_dir)["doubles"])

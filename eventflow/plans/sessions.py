@@ -54,11 +54,11 @@ def session_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(rows, "event_time", "5 minutes", ["eventId"])
 
 
-def session_stream_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
+def session_stream_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes", run_dir: str | None = None) -> DataFrame:
     """Sessions per event id over a stream, each appended once the watermark
     (latest time seen minus ``lateness``) has passed its end."""
     rows = session_events(spark, tables_dir, streaming=True)
     counted = sessions(rows, "event_time", "5 minutes", ["eventId"], lateness=lateness)
-    paths = run_folder(spark, "session_stream_counts")
+    paths = run_folder(spark, "session_stream_counts", run_dir)
     run_to_end(write_stream(counted, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])

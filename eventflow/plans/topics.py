@@ -35,9 +35,9 @@ def publish_messages(spark: SparkSession, tables_dir: str, root: str, servers: s
     )
 
 
-def topic_publish(spark: SparkSession, tables_dir: str, servers: str | None = None) -> DataFrame:
+def topic_publish(spark: SparkSession, tables_dir: str, servers: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Publish the device messages to a topic; returns the published rows (landed topics only)."""
-    paths = run_folder(spark, "topic_publish")
+    paths = run_folder(spark, "topic_publish", run_dir)
     run_to_end(publish_messages(spark, tables_dir, paths["root"], servers))
     return read_landed_topic(spark, join_path(paths["root"], "topics"), REPUBLISHED_TOPIC)
 
@@ -58,13 +58,13 @@ def subscribe_latest(spark: SparkSession, topic_folder: str | None = None, *, se
     return spark.readStream.schema(LANDED_MESSAGE).parquet(topic_folder)
 
 
-def topic_live_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_live_read(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Subscribe to a live topic from its latest offsets, then publish the device
     messages to it; the subscriber decodes each new message as it arrives.
 
     Returns the decoded events (the five device fields) the subscriber saw.
     """
-    paths = run_folder(spark, "topic_live_read")
+    paths = run_folder(spark, "topic_live_read", run_dir)
     topic_folder = join_path(paths["root"], "topics", f"topic={REPUBLISHED_TOPIC}")
     live = decode_json(subscribe_latest(spark, topic_folder), DEVICE)
     reader = write_stream(live, paths["out"], join_path(paths["checkpoint"], "read"), mode="append",

@@ -75,8 +75,8 @@ def _counted_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_message(rows).select("event_time", "word")
 
 
-def _upserted(spark: SparkSession, name: str, counts: DataFrame) -> DataFrame:
-    paths = run_folder(spark, name)
+def _upserted(spark: SparkSession, name: str, counts: DataFrame, run_dir: str | None = None) -> DataFrame:
+    paths = run_folder(spark, name, run_dir)
     run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
     return read_upserts(spark, paths["out"], WORD_KEYS)
 
@@ -86,62 +86,62 @@ def timed_word_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_message(timed_words(spark, tables_dir)).select("partition", "offset", "event_time", "word")
 
 
-def tumbling_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tumbling_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed words per 10-minute window, every late row counted, upserted by window and word."""
     counts = tumbling(_counted_words(spark, tables_dir), "event_time", "10 minutes", ["word"])
-    return _upserted(spark, "tumbling_word_counts", counts)
+    return _upserted(spark, "tumbling_word_counts", counts, run_dir)
 
 
-def sliding_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sliding_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed words per 10-minute window starting every 5 minutes, every late row counted."""
     counts = sliding(_counted_words(spark, tables_dir), "event_time", "10 minutes", "5 minutes", ["word"])
-    return _upserted(spark, "sliding_word_counts", counts)
+    return _upserted(spark, "sliding_word_counts", counts, run_dir)
 
 
-def clickstream_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clickstream_word_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed words per 10-minute window with 10 minutes allowed for late rows.
 
     Rows for a window the watermark has closed are dropped; the counts table
     is upserted by window and word.
     """
     counts = tumbling(_counted_words(spark, tables_dir), "event_time", "10 minutes", ["word"], lateness="10 minutes")
-    return _upserted(spark, "clickstream_word_windows", counts)
+    return _upserted(spark, "clickstream_word_windows", counts, run_dir)
 
 
-def closed_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def closed_word_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Each word's 10-minute window count, appended once when the 10-minute
     lateness allowance has closed the window."""
     counts = tumbling(_counted_words(spark, tables_dir), "event_time", "10 minutes", ["word"], lateness="10 minutes")
-    paths = run_folder(spark, "closed_word_windows")
+    paths = run_folder(spark, "closed_word_windows", run_dir)
     run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])
 
 
-def word_window_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_window_changelog(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The update-mode changelog of word window counts (10-minute windows, 10
     minutes of lateness): every emitted row with the micro-batch that emitted it."""
     counts = tumbling(_counted_words(spark, tables_dir), "event_time", "10 minutes", ["word"], lateness="10 minutes")
-    paths = run_folder(spark, "word_window_changelog")
+    paths = run_folder(spark, "word_window_changelog", run_dir)
     run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
     return read_changelog(spark, paths["out"])
 
 
-def line_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def line_word_count(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count of every space-separated token over a stream of text lines,
     emitted as the complete table each micro-batch."""
     lines = read_table(spark, table(tables_dir, "text_lines"), streaming=True)
-    paths = run_folder(spark, "line_word_count")
+    paths = run_folder(spark, "line_word_count", run_dir)
     run_to_end(write_stream(word_count(lines), paths["out"], paths["checkpoint"], mode="complete"))
     return read_complete(spark, paths["out"])
 
 
-def ingest_lines(spark: SparkSession, folder: str, name: str = "text_line_ingest") -> DataFrame:
+def ingest_lines(spark: SparkSession, folder: str, name: str = "text_line_ingest", run_dir: str | None = None) -> DataFrame:
     """Stream the text files of ``folder`` into a table of lines.
 
     Each line is one row with its exact text; the query's checkpoint makes a
     restart continue with the files not yet read, without repeats.
     """
     lines = read_lines(spark, folder, streaming=True)
-    paths = run_folder(spark, name)
+    paths = run_folder(spark, name, run_dir)
     run_to_end(write_stream(lines, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])

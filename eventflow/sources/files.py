@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _split_file(path: str) -> tuple[str, str | None]:
-    """A streaming file source watches a folder; a single file is watched
-    through its parent folder with a name filter."""
-    tail = path.rstrip("/").rsplit("/", 1)
-    if len(tail) == 2 and "." in tail[1]:
-        return tail[0] or "/", tail[1]
-    return path, None
+def _stream_path(path: str) -> str:
+    """A path that a file stream accepts for a single file as well as for a folder.
+
+    A stream refuses the plain path of a file, but takes any pattern; this one
+    matches only ``path`` itself.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]" if "." in path.rsplit("/", 1)[-1] else path
 
 
 def read_table(
@@ -25,9 +26,8 @@ def read_table(
 ) -> DataFrame:
     """Read a Parquet table: a file, or a folder of files.
 
-    As a stream, a folder is watched for new files, each read once; a single
-    file (``name.parquet``) is read through its folder with a glob filter.  A
-    stream needs ``schema``; when it is not given it is taken from the table as
+    As a stream, a folder is watched for new files, each read once.  A stream
+    needs ``schema``; when it is not given it is taken from the table as
     it is now.
     """
     if not streaming:
@@ -37,13 +37,10 @@ def read_table(
         return reader.parquet(path)
     if schema is None:
         schema = spark.read.parquet(path).schema
-    folder, name = _split_file(path)
     reader = spark.readStream.schema(schema)
-    if name is not None:
-        reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(_stream_path(path))
 
 
 def read_json(
@@ -57,8 +54,9 @@ def read_json(
 ) -> DataFrame:
     """Read JSON-lines files under a declared schema; nothing is inferred.
 
-    Single-quoted JSON is accepted.  A line that is not one JSON object gives a
-    row of nulls; a field of the wrong type is null; a non-text value of a text
+    Single-quoted JSON is accepted.  A line that is not JSON gives a row of nulls,
+    but a line holding an array gives a row per element; to decode exactly one
+    object per line, use ``read_lines`` and ``decode_json``.  A field of the wrong type is null; a non-text value of a text
     field keeps its JSON text.  As a stream, new files in the folder are read
     once each.
     """

@@ -26,9 +26,8 @@ def fan_out(source: DataFrame, branches: Mapping[str, Callable[[DataFrame], Stre
     return {name: start(source) for name, start in branches.items()}
 
 
-def wait_any(spark: SparkSession, queries: Mapping[str, StreamingQuery] | None = None) -> None:
-    """Block until any active query of the session stops (or fails)."""
-    if queries and all(not q.isActive for q in queries.values()):
-        return
-    spark.streams.awaitAnyTermination()
-    spark.streams.resetTerminated()
+def wait_any(queries: Mapping[str, StreamingQuery]) -> None:
+    """Block until any of ``queries`` stops; if it failed, raise its error."""
+    watched = list(queries.values())
+    while watched and all(q.isActive for q in watched):
+        watched[0].awaitTermination(0.2)

@@ -2,10 +2,11 @@
 
 Append mode uses Spark's Parquet file sink, which commits each micro-batch
 once through its own log.  Spark has no built-in table sink for update or
-complete mode, so those go through a ``foreach`` writer that writes each task's
-rows of micro-batch N to ``<path>/batch=N/part-<task>-<chunk>.parquet``.  File
-names depend only on the batch and task, so a retried task or a batch re-run
-after a restart overwrites its own files: the sink is idempotent per batch.
+complete mode, so there each task writes its Arrow batches of micro-batch N to
+``<path>/batch=N/part-<task>.parquet``.  File names depend only on the batch and
+task, so a retried task, or a batch that runs again after a restart, overwrites its own
+files.  A batch is finished once the query's checkpoint has committed it, and readers
+use finished batches only.
 
 Readers turn that changelog into a table:
 
@@ -17,149 +18,82 @@ Readers turn that changelog into a table:
 from __future__ import annotations
 
 import json
-import sys
-from collections.abc import Sequence
-
-from pyspark import cloudpickle
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    BinaryType,
-    BooleanType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import IntegerType, StructType
 
 from eventflow.session import join_path
 
-# The foreach writer runs in executor Python workers; shipping this module by
-# value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 BATCH = "batch"
-_SCHEMA_FILE = "_schema.json"
-_ARROW_TYPES = {
-    StringType: "string",
-    LongType: "int64",
-    IntegerType: "int32",
-    BooleanType: "bool",
-    DoubleType: "float64",
-    BinaryType: "binary",
-    TimestampType: "timestamp",
-}
-
-
-def _arrow_kinds(schema: StructType) -> list[tuple[str, str]]:
-    kinds = []
-    for f in schema.fields:
-        kind = _ARROW_TYPES.get(type(f.dataType))
-        if kind is None:
-            raise TypeError(f"column {f.name}: {f.dataType} is not supported by the table sink")
-        kinds.append((f.name, kind))
-    return kinds
-
-
-class BatchFileWriter:
-    """``foreach`` writer: buffers a task's rows and writes them as Parquet files.
-
-    Timestamps arrive as microseconds since the epoch (converted before the
-    sink, so no time zone of the Python worker is involved) and are written as
-    UTC timestamps.  At most ``chunk_rows`` rows are held in memory per task.
-    """
-
-    def __init__(self, path: str, kinds: list[tuple[str, str]], chunk_rows: int = 200_000):
-        self.path = path
-        self.kinds = kinds
-        self.chunk_rows = chunk_rows
-
-    def open(self, partition_id: int, epoch_id: int) -> bool:
-        self.partition_id = partition_id
-        self.epoch_id = epoch_id
-        self.rows: list[tuple] = []
-        self.chunk = 0
-        return True
-
-    def process(self, row) -> None:
-        self.rows.append(tuple(row))
-        if len(self.rows) >= self.chunk_rows:
-            self._flush()
-
-    def close(self, error) -> None:
-        if error is None and self.rows:
-            self._flush()
-
-    def _flush(self) -> None:
-        import pyarrow as pa
-        import pyarrow.parquet as pq
-        from pyarrow import fs
-
-        columns = list(zip(*self.rows)) if self.rows else [() for _ in self.kinds]
-        arrays, names = [], []
-        for (name, kind), values in zip(self.kinds, columns):
-            if kind == "timestamp":
-                arr = pa.array(values, pa.int64()).cast(pa.timestamp("us", tz="UTC"))
-            else:
-                arr = pa.array(values, getattr(pa, kind)())
-            arrays.append(arr)
-            names.append(name)
-        table = pa.Table.from_arrays(arrays, names=names)
-        filesystem, root = fs.FileSystem.from_uri(self.path)
-        folder = f"{root}/{BATCH}={self.epoch_id}"
-        filesystem.create_dir(folder, recursive=True)
-        final = f"{folder}/part-{self.partition_id:05d}-{self.chunk:04d}.parquet"
-        staging = f"{folder}/.part-{self.partition_id:05d}-{self.chunk:04d}.inprogress"
-        pq.write_table(table, staging, filesystem=filesystem)
-        filesystem.move(staging, final)
-        self.chunk += 1
-        self.rows = []
-
-
-def _micros_for_sink(df: DataFrame) -> DataFrame:
-    cols = [
-        F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name)
-        for f in df.schema.fields
-    ]
-    return df.select(*cols)
-
-
-def _save_schema(path: str, schema: StructType) -> None:
-    from pyarrow import fs
-
-    filesystem, root = fs.FileSystem.from_uri(path)
+_TABLE_FILE = "_table.json"
+
+
+def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``path``, as tasks will open it, and the path on it."""
+    try:
+        return fs.FileSystem.from_uri(path)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError) as error:
+        raise ValueError(
+            f"update and complete output cannot be written to {path}: use a local, hdfs://, s3:// or gs:// path"
+        ) from error
+
+
+def _batch_writer(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for ``mapInArrow`` that writes a task's rows to its file and passes none on."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        filesystem, root = fs.FileSystem.from_uri(path)
+        folder = f"{root}/{BATCH}={task.getLocalProperty('streaming.sql.batchId')}"
+        name = f"part-{task.partitionId():05d}"
+        staging = f"{folder}/.{name}-{task.taskAttemptId()}.inprogress"
+        writer = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            if writer is None:
+                filesystem.create_dir(folder, recursive=True)
+                writer = pq.ParquetWriter(staging, batch.schema, filesystem=filesystem)
+            writer.write_batch(batch)
+        if writer is not None:
+            writer.close()
+            filesystem.move(staging, f"{folder}/{name}.parquet")
+        yield from ()
+
+    return write
+
+
+def _describe_table(path: str, schema: StructType, checkpoint: str) -> None:
+    filesystem, root = _filesystem(path)
+    _filesystem(checkpoint)
     filesystem.create_dir(root, recursive=True)
-    with filesystem.open_output_stream(f"{root}/{_SCHEMA_FILE}") as out:
-        out.write(schema.json().encode())
-
+    with filesystem.open_output_stream(f"{root}/{_TABLE_FILE}") as out:
+        out.write(json.dumps({"schema": schema.jsonValue(), "checkpoint": checkpoint}).encode())
 
-def _load_schema(path: str) -> StructType | None:
-    from pyarrow import fs
 
-    filesystem, root = fs.FileSystem.from_uri(path)
-    target = f"{root}/{_SCHEMA_FILE}"
+def _open_table(path: str) -> tuple[StructType, list[int]]:
+    """The schema of a table written in update or complete mode, and its finished batches."""
+    filesystem, root = _filesystem(path)
+    target = f"{root}/{_TABLE_FILE}"
     if filesystem.get_file_info(target).type == fs.FileType.NotFound:
-        return None
-    with filesystem.open_input_stream(target) as src:
-        return StructType.fromJson(json.loads(src.read().decode()))
-
+        raise FileNotFoundError(f"no table sink output at {path}")
+    with filesystem.open_input_stream(target) as source:
+        table = json.loads(source.read().decode())
+    written = {name.removeprefix(f"{BATCH}=") for name in _names(path)}
+    finished = written & set(_names(join_path(table["checkpoint"], "commits")))
+    return StructType.fromJson(table["schema"]), sorted(map(int, finished))
 
-def _batches(path: str) -> list[int]:
-    from pyarrow import fs
 
-    filesystem, root = fs.FileSystem.from_uri(path)
-    if filesystem.get_file_info(root).type == fs.FileType.NotFound:
-        return []
-    found = []
-    for info in filesystem.get_file_info(fs.FileSelector(root)):
-        base = info.base_name
-        if info.type == fs.FileType.Directory and base.startswith(f"{BATCH}="):
-            found.append(int(base.split("=", 1)[1]))
-    return sorted(found)
+def _names(folder: str) -> list[str]:
+    filesystem, root = _filesystem(folder)
+    return [info.base_name for info in filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True))]
 
 
 def write_stream(
@@ -188,11 +122,10 @@ def write_stream(
             .outputMode("append")
         )
     elif mode in ("update", "complete"):
-        _save_schema(path, df.schema)
-        sink = BatchFileWriter(path, _arrow_kinds(df.schema))
+        _describe_table(path, df.schema, checkpoint)
         writer = (
-            _micros_for_sink(df)
-            .writeStream.foreach(sink)
+            df.mapInArrow(_batch_writer(path), df.schema)
+            .writeStream.format("noop")
             .option("checkpointLocation", checkpoint)
             .outputMode(mode)
         )
@@ -205,13 +138,12 @@ def write_stream(
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """Every row an update- or complete-mode query emitted, with its ``batch`` id."""
-    schema = _load_schema(path)
-    if schema is None:
-        raise FileNotFoundError(f"no table sink output at {path}")
+    schema, batches = _open_table(path)
     full = StructType(list(schema.fields)).add(BATCH, IntegerType())
-    if not _batches(path):
+    if not batches:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    folders = [join_path(path, f"{BATCH}={n}") for n in batches]
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
 
 
 def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
@@ -228,10 +160,7 @@ def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
 
 def read_complete(spark: SparkSession, path: str) -> DataFrame:
     """The current table of a complete-mode query: its latest batch."""
-    schema = _load_schema(path)
-    if schema is None:
-        raise FileNotFoundError(f"no table sink output at {path}")
-    batches = _batches(path)
+    schema, batches = _open_table(path)
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(join_path(path, f"{BATCH}={batches[-1]}"))
