@@ -29,19 +29,24 @@ def text_function(schema: str, make: Callable[[], Callable[[str], tuple]]) -> Ca
 
 
 class WordCache(dict):
-    """Remembers ``compute(word)`` for up to ``limit`` short words, then starts afresh.
+    """Remembers ``compute(word)`` for the last 400,000 to 800,000 different short words.
 
     Words of natural text repeat, so most look-ups are hits; the limit bounds
-    the memory of a worker that sees ever new words.
+    the memory of a worker that sees ever new words.  When the newer words reach ``limit``, they
+    replace the older ones, from which a word still in use is taken over.
     """
 
-    def __init__(self, compute: Callable, limit: int = 250_000, longest: int = 64):
+    def __init__(self, compute: Callable, limit: int = 400_000, longest: int = 64):
         self.compute, self.limit, self.longest = compute, limit, longest
+        self.older: dict = {}
 
     def __missing__(self, word):
-        value = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= self.longest:
             if len(self) >= self.limit:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value

@@ -23,6 +23,7 @@ from eventflow.llm.common import WordCache, text_function
 from eventflow.llm.word_tokens import default_vocabulary, split_words
 
 _END = "</w>"
+_HEAD, _HEADS = 7, 400_000  # length and number of word beginnings to remember
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 
 
@@ -51,6 +52,7 @@ class PrefixCounter:
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.kept_apart = WordCache(lambda pair: self.apart(*pair))
         self.words = WordCache(self.steps)
+        self.heads: dict[str, tuple[str, int, int]] = {}
 
     def apart(self, left: str, right: str) -> bool:
         """Whether merging ends with these two tokens side by side.
@@ -75,24 +77,35 @@ class PrefixCounter:
         """The count after each character of a piece of one kind (letters, a digit, or symbols)."""
         data = piece.encode()
         symbols = "".join(map(self.letters.__getitem__, data))
-        vocabulary, kept_apart, longest = self.vocabulary, self.kept_apart, self.longest
-        last, count, counts = [""], [0], []
+        heads, last, count, counts = self.heads, [""], [0], []
         for end in range(1, len(data) + 1):
-            first = max(0, end - longest)
-            for start in range(first, end):
-                token = symbols[start:end]
-                if token in vocabulary and (not start or kept_apart[last[start], token]):
-                    last.append(token)
-                    count.append(count[start] + 1)
+            # Many words start alike, so what follows from their first letters is remembered.
+            state = heads.get(symbols[:end]) if end <= _HEAD else None
+            if state is None:
+                state = self.extend(symbols, end, last, count)
+                if end <= _HEAD and len(heads) < _HEADS:
+                    heads[symbols[:end]] = state
+            last.append(state[0])
+            count.append(state[1])
+            if end == len(data) or data[end] & 0xC0 != 0x80:  # not within a character
+                counts.append(state[2])
+        return counts
+
+    def extend(self, symbols: str, end: int, last: list[str], count: list[int]) -> tuple[str, int, int]:
+        """The last token and the count of ``symbols[:end]``, and its count as a whole word."""
+        vocabulary, kept_apart = self.vocabulary, self.kept_apart
+        token, tokens, whole = "", 0, 0
+        for start in range(max(0, end - self.longest), end):
+            part = symbols[start:end]
+            if not tokens and part in vocabulary and (not start or kept_apart[last[start], part]):
+                token, tokens = part, count[start] + 1
+                if whole:
                     break
-            if end < len(data) and data[end] & 0xC0 == 0x80:
-                continue  # within a character
-            for start in range(first, end):
-                token = symbols[start:end] + _END
-                if token in vocabulary and (not start or kept_apart[last[start], token]):
-                    counts.append(count[start] + 1)
+            if not whole and (final := part + _END) in vocabulary and (not start or kept_apart[last[start], final]):
+                whole = count[start] + 1
+                if tokens:
                     break
-        return counts
+        return token, tokens, whole
 
     def plain(self, text: str) -> list[int]:
         """The count after each character of text without white space or special tokens."""
