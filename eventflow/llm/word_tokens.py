@@ -7,6 +7,7 @@ remembered.
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,6 +18,9 @@ from eventflow.llm.common import WordCache
 # Python's split() also breaks at these four, which Unicode does not count as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile("[^\t-\r \x85\xa0  -     　]+")
+# Letters with symbols around them, but no apostrophes, which may start a contraction.
+_PLAIN = re.compile(r"""[!-&(-/:-;=?@]*[A-Za-z]+[!-&(-/:-;=?@]*""")
+_PARTS = re.compile("[a-z]+|[^a-z]+")
 
 
 def split_words(text: str) -> list[str]:
@@ -33,10 +37,18 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        tokenizer = Tokenizer.from_file(path)
-        self.words = WordCache(
-            lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        )
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.words = WordCache(self.encode_word)
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of one word, as little-endian 32-bit integers."""
+        if _PLAIN.fullmatch(word):
+            # The normaliser and splitter do nothing else to such words, and take most of the time.
+            ids = [token.id for piece in _PARTS.findall(word.lower()) for token in self.model.tokenize(piece)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text, without added special tokens."""
