@@ -20,20 +20,13 @@ import regex
 from pyspark.sql import Column
 
 from eventflow.llm.common import WordCache, text_function
-from eventflow.llm.word_tokens import default_vocabulary, split_words
+from eventflow.llm.word_tokens import byte_letters, default_vocabulary, split_words
 
 _END = "</w>"
 _HEAD, _HEADS = 7, 400_000  # length and number of word beginnings to remember
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letters that stand for bytes in the vocabulary: printable ones as they are, others from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 class PrefixCounter:
     """Token counts of all prefixes under a vocabulary of words split by byte pairs."""
 
@@ -47,11 +40,12 @@ class PrefixCounter:
         for rank, (left, right) in enumerate(pairs):
             self.made.setdefault(left + right, (rank, left, right))
         self.longest = max(map(len, self.vocabulary))
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         special = sorted((t["content"] for t in settings["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.kept_apart = WordCache(lambda pair: self.apart(*pair))
-        self.words = WordCache(self.steps)
+        self.pieces = WordCache(self.piece)
+        self.words = WordCache(self.steps, limit=200_000)
         self.heads: dict[str, tuple[str, int, int]] = {}
 
     def apart(self, left: str, right: str) -> bool:
@@ -73,7 +67,7 @@ class PrefixCounter:
             else:
                 return True
 
-    def piece(self, piece: str) -> list[int]:
+    def piece(self, piece: str) -> array:
         """The count after each character of a piece of one kind (letters, a digit, or symbols)."""
         data = piece.encode()
         symbols = "".join(map(self.letters.__getitem__, data))
@@ -89,7 +83,7 @@ class PrefixCounter:
             count.append(state[1])
             if end == len(data) or data[end] & 0xC0 != 0x80:  # not within a character
                 counts.append(state[2])
-        return counts
+        return array("i", counts)
 
     def extend(self, symbols: str, end: int, last: list[str], count: list[int]) -> tuple[str, int, int]:
         """The last token and the count of ``symbols[:end]``, and its count as a whole word."""
@@ -114,11 +108,11 @@ class PrefixCounter:
         counts: list[int] = []
         done = 0
         for piece in _PIECES.findall("".join(map(str.lower, text))):
-            own = self.piece(piece)
+            own = self.pieces[piece]
             if piece[0] == "'" and len(piece) > 1 and piece[1].isalpha():
                 # Cut short, a contraction is an apostrophe and letters.
-                own[1:-1] = [own[0] + n for n in self.piece(piece[1:])[:-1]]
-            counts += [done + n for n in own]
+                own = [own[0], *(own[0] + n for n in self.pieces[piece[1:]][:-1]), own[-1]]
+            counts += [done + n for n in own] if done else own
             done = counts[-1]
         return counts
 
