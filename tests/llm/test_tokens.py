@@ -43,6 +43,15 @@ def test_word_tokens_match_the_library(library):
         assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_accented_words_match_the_library(library):
+    latin = "".join(map(chr, range(0xA1, 0x100)))
+    own, prefixes = word_tokenizer(default_vocabulary()), counter(default_vocabulary())
+    for text in fuzz(4000, latin + "abeinrst" * 10 + "ß&*.,\u0301"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert own.encode(text).tolist() == ids
+        assert prefixes.counts(text)[-1] == len(ids)
+
+
 def test_every_prefix_has_its_exact_count(library):
     own = counter(default_vocabulary())
     for text in [*ODD, *fuzz(300), "we're<|endoftext|>I'll!!! thtionnd's"]:
