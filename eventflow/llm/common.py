@@ -58,5 +58,5 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Later jobs then start from files that outlive any executor.
     """
     path = scratch_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

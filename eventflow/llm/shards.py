@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventflow.llm.common import stored
 from eventflow.llm.word_tokens import default_vocabulary, word_tokenizer
 
 # A record: document id, position of its first token there, number of tokens, then 16-bit token ids.
@@ -64,52 +65,53 @@ def write_shards(
 
     A document is its token ids and ``end_id``, cut into sequences of ``length``
     tokens, the last one padded with zeros.  A null or empty text is ``end_id`` alone, and a
-    null id is stored as -1.  ``docs`` is read twice, to number the sequences and to
-    write them, so it must be a stored table; the job fails if its partitions change in between.
+    null id is stored as -1.  Texts are encoded once, into a table in the session's shared folder;
+    the sequences are numbered by their place there.
     """
-    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-1)), F.col(text))
+    spark = docs.sparkSession
     vocabulary = vocabulary or default_vocabulary()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, n = word_tokenizer(vocabulary).encode, 0
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, part, at = word_tokenizer(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
-            n += sum(len(encode(value.as_py() or "")) // length + 1 for value in batch[1])
-        yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [n]})
+            ids = [np.append(tokenizer.encode(value.as_py() or ""), end_id).astype("<u2").tobytes() for value in batch[1]]
+            n = np.array([-(-len(tokens) // (2 * length)) for tokens in ids], dtype=np.int64)
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(np.full(len(ids), part), pa.int64()), "at": pa.array(at + np.cumsum(n) - n),
+                "n": pa.array(n), "id": batch[0], "ids": pa.array(ids, pa.binary()),
+            })
+            at += int(n.sum())
 
-    counts = {row["part"]: row["n"] for row in rows.mapInArrow(count, "part long, n long").collect()}
+    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-1)), F.col(text))
+    encoded = stored(spark, rows.mapInArrow(encode, "part long, at long, n long, id long, ids binary"), "token_ids")
+    counts = {row["part"]: row["n"] for row in encoded.groupBy("part").agg(F.sum("n").alias("n")).collect()}
     total = sum(counts.values())
     firsts = dict(zip(sorted(counts), np.cumsum([0, *(counts[part] for part in sorted(counts))]).tolist()))
     layout = _record(length)
+    size = layout.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(vocabulary).encode
-        part = TaskContext.get().partitionId()
-        at = first = firsts.get(part, 0)
         for batch in batches:
             for offset in range(0, len(batch), 1000):
-                found = []
-                for identity, value in zip(*(column.to_pylist() for column in batch.slice(offset, 1000).columns)):
-                    ids = np.append(encode(value or ""), end_id)
-                    records = np.zeros(-(-len(ids) // length), dtype=layout)
-                    records["id"], records["start"] = identity, np.arange(len(records)) * length
+                found, places = [], []
+                for part, at, n, identity, data in zip(*(column.to_pylist() for column in batch.slice(offset, 1000).columns)):
+                    ids = np.frombuffer(data, dtype="<u2")
+                    records = np.zeros(n, dtype=layout)
+                    records["id"], records["start"] = identity, np.arange(n) * length
                     records["length"] = np.minimum(length, len(ids) - records["start"])
-                    padded = np.zeros(len(records) * length, dtype="<u2")
+                    padded = np.zeros(n * length, dtype="<u2")
                     padded[: len(ids)] = ids
                     records["tokens"] = padded.reshape(-1, length)
                     found.append(records)
-                records = np.concatenate(found)
-                slots = training_slots(np.arange(at, at + len(records)), total, key)
-                at += len(records)
-                size = layout.itemsize
-                data = records.tobytes()
+                    places.append(np.arange(n) + firsts[part] + at)
+                slots = training_slots(np.concatenate(places), total, key)
+                data = np.concatenate(found).tobytes()
                 yield pa.RecordBatch.from_pydict({
                     "shard": pa.array(slots // per_shard, pa.int64()), "slot": pa.array(slots, pa.int64()),
                     "record": pa.array([data[i : i + size - 1] for i in range(0, len(data), size)], pa.binary()),
                 })
-        if at - first != counts.get(part, 0):
-            raise RuntimeError("the documents' partitions changed between numbering and writing")
 
-    records = rows.mapInArrow(cut, "shard long, slot long, record binary")
+    records = encoded.mapInArrow(cut, "shard long, slot long, record binary")
     shards = max(1, -(-total // per_shard))
     ordered = records.repartition(shards, "shard").sortWithinPartitions("shard", "slot")
     # A string column may hold any bytes; the text writer copies them as they are.
