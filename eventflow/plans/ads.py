@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.columns import parse_time
@@ -114,6 +114,45 @@ def ad_click_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return located.groupBy("window_start", "window_end", "location").agg(F.sum("count").alias("count"))
 
 
+def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each click message with the latest impression of its ad in the hour before it, or nulls.
+
+    Clicks and impressions are sorted together by time, per ad and hour; each impression is in its own
+    hour and the next, so an ad shown all through the data is split by time.  Of impressions
+    at the same time, the one of lowest partition and offset counts.
+    """
+    def hour(time: str) -> Column:
+        return F.floor(F.unix_micros(time) / F.lit(3_600_000_000))
+
+    shown = impressions(spark, tables_dir).where("impressionAdId is not null and impressionTime is not null")
+    shown = shown.groupBy("impressionAdId", "impressionTime").agg(
+        F.min(F.struct("partition", "offset", "impressionName")).alias("first")
+    )
+    shown = shown.select(
+        F.col("impressionAdId").alias("clickAdId"), F.col("impressionTime").alias("time"),
+        F.explode(F.array(hour("impressionTime"), hour("impressionTime") + 1)).alias("hour"),
+        F.struct("impressionTime", "first.impressionName").alias("impression"),
+    )
+    clicked = clicks(spark, tables_dir).select(
+        "clickAdId", F.col("clickTime").alias("time"),
+        # Clicks without a time match nothing; they are spread by their offset.
+        F.coalesce(hour("clickTime"), -F.col("offset")).alias("hour"),
+        F.struct("partition", "offset", "userId").alias("click"),
+    )
+    until_now = (
+        Window.partitionBy("clickAdId", "hour").orderBy("time", F.col("click").isNotNull())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    both = shown.unionByName(clicked, allowMissingColumns=True)
+    latest = both.withColumn("latest", F.last("impression", ignorenulls=True).over(until_now)).where("click is not null")
+    explains = F.col("time") <= F.col("latest.impressionTime") + F.expr("INTERVAL 1 HOUR")
+    return latest.select(
+        F.col("click.partition").alias("click_partition"), F.col("click.offset").alias("click_offset"),
+        "click.userId", "clickAdId", F.col("time").alias("clickTime"),
+        *[F.when(explains, F.col(f"latest.{c}")).alias(c) for c in ("impressionTime", "impressionName")],
+    )
+
+
 # ------------------------------------------------------------ streaming jobs
 
 

@@ -11,7 +11,7 @@ from eventflow.operators.windows import sessions
 from eventflow.plans.common import run_folder, table
 from eventflow.plans.sql import strict_time
 from eventflow.session import configure
-from eventflow.sources.files import read_table
+from eventflow.sources.files import read_lines, read_table
 from eventflow.streaming.queries import run_to_end
 from eventflow.streaming.sinks import read_output, write_stream
 
@@ -54,6 +54,21 @@ def session_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions(rows, "event_time", "5 minutes", ["eventId"])
 
 
+def session_log_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, from the text logs in ``folder``: sessions begun, their events and their mean length in seconds.
+
+    A session with events past midnight belongs to the day on which it began.
+    """
+    configure(spark)
+    lines = decode_delimited(read_lines(spark, folder), ["eventId", "time"])
+    found = sessions(lines.select("eventId", parse_time("time").alias("event_time")), "event_time", "5 minutes", ["eventId"])
+    gap = 300
+    seconds = (F.unix_micros("window_end") - F.unix_micros("window_start")) / F.lit(1_000_000) - gap
+    return found.groupBy(F.to_date("window_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("count").alias("events"), F.avg(seconds).alias("mean_seconds")
+    )
+
+
 def session_stream_counts(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes", run_dir: str | None = None) -> DataFrame:
     """Sessions per event id over a stream, each appended once the watermark
     (latest time seen minus ``lateness``) has passed its end."""
