@@ -15,6 +15,7 @@ def text_function(schema: str, make: Callable[[], Callable[[str], tuple]]) -> Ca
 
     ``make`` runs once per task and returns the function applied to each text,
     so models and vocabularies load once.  A null text is passed on as ''.
+    Results are handed over every 1,000 texts, so a worker holds few at a time.
     """
     names = StructType.fromDDL(schema).names
 
@@ -22,8 +23,9 @@ def text_function(schema: str, make: Callable[[], Callable[[str], tuple]]) -> Ca
     def apply(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         each = make()
         for texts in batches:
-            rows = [each(t if isinstance(t, str) else "") for t in texts]
-            yield pd.DataFrame(rows, columns=names)
+            for start in range(0, len(texts), 1000):
+                rows = [each(t if isinstance(t, str) else "") for t in texts[start : start + 1000]]
+                yield pd.DataFrame(rows, columns=names)
 
     return apply
 

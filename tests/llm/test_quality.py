@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from eventflow.llm.quality import assess, quality, repeated_words
 
 
@@ -32,3 +34,11 @@ def test_figures_and_verdicts(make_docs, prose):
 def test_long_text_is_read_whole(prose):
     text = "\n".join(prose(20, i) for i in range(3000))
     assert assess(text)[0] == 60_000
+
+
+def test_every_text_of_a_large_partition_keeps_its_own_figures(spark):
+    words = F.when(F.col("id") % 7 > 0, F.repeat(F.lit("word "), (F.col("id") % 7).cast("int")))
+    docs = spark.range(0, 12_345, 1, 1).select("id", words.alias("text"))
+    found = docs.select("id", quality("text", with_text=True)["n_words"].alias("n"))
+    assert found.count() == 12_345
+    assert found.where("n <> id % 7").count() == 0
