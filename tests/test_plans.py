@@ -2,13 +2,13 @@
 
 import os
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from eventflow.plans import ads, devices, rate, roster, sessions, words
+from eventflow.plans import ads, behaviour, devices, rate, roster, sessions, words
 
 T0 = datetime(2024, 3, 1, 12, 0, tzinfo=timezone.utc)
 ENVELOPE = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
@@ -157,3 +157,50 @@ def test_campaign_daily_funnel(spark, tables):
         (day, next_day, "Spring", 2, 2, 3, 1.0): 1,
         (day, next_day, None, 1, 0, 0, 0.0): 1,
     })
+
+
+def test_click_attribution(spark, tables):
+    assert _rows(ads.click_attribution(spark, tables)) == Counter({
+        (0, 0, "u1", "ad1", t(10, 0), t(10, 0), "Spring"): 1,
+        (0, 1, "u2", "ad1", t(11, 0), t(10, 30), "Spring"): 1,
+        (0, 2, "u1", "ad1", t(11, 30, 1), None, None): 1,
+        (0, 3, "u1", "AD2", t(10, 10), None, None): 1,
+        (0, 4, "u1", "ad2", None, None, None): 1,
+    })
+
+
+def test_clean_events_are_unchanged_by_a_second_run(spark, tables, workdir):
+    day = date(2024, 3, 1)
+    want = Counter({
+        (0, 0, day, t(12, 1), "u1", "home", "iPhone", "17"): 1,
+        (0, 1, day, t(12, 14, 59), "u1", "addToCart", "iphone", "9.3"): 1,
+        (0, 3, day, t(12, 15), "u2", "home", "iPhone", None): 1,
+    })
+    for _ in range(2):
+        assert _rows(behaviour.device_clean_events(spark, tables, run_dir=workdir)) == want
+        unusable = spark.read.parquet(os.path.join(workdir, "quarantine"))
+        assert sorted(r.offset for r in unusable.collect()) == [4, 5, 6]
+
+
+def test_weekly_user_retention(spark, tables):
+    assert _rows(behaviour.weekly_user_retention(spark, tables)) == Counter({(date(2024, 2, 26), 0, 2): 1})
+
+
+def test_purchase_funnel_steps_count_in_order(spark, workdir):
+    # Made-up clicks: u1 pays before adding to the cart, u2 does all in order, u3 never views.
+    clicks = [("u1", 1, "product/1"), ("u1", 2, "payment"), ("u1", 3, "addToCart"), ("u2", 1, "product/1"),
+              ("u2", 1, "addToCart"), ("u2", 5, "payment"), ("u3", 1, "addToCart")]
+    _topic(workdir, "device_feed", "device_info", [
+        (i, f'{{"id": "{user}", "eventTime": "2024-03-01 12:0{m}:00", "clickedResource": "{what}"}}'.encode())
+        for i, (user, m, what) in enumerate(clicks)
+    ])
+    assert _rows(behaviour.daily_purchase_funnel(spark, workdir)) == Counter({(date(2024, 3, 1), 2, 2, 1): 1})
+    assert _rows(behaviour.daily_top_products(spark, workdir)) == Counter({(date(2024, 3, 1), "product/1", 2, 1): 1})
+
+
+def test_roster_current_and_session_log_report(spark, tables, workdir):
+    current = {r.Id: (r.Name, r.Age) for r in roster.roster_current(spark, tables).collect()}
+    assert current == {"1": ("Zoë", 30), "2": ("B", None), "3": ("C", None), "4": ("D", None)}
+    with open(os.path.join(workdir, "log.txt"), "w") as log:
+        log.write("1,2024-03-01 23:58:00\n1,2024-03-02 00:03:00\n2,2024-03-01 10:00:00,x\n3\n")
+    assert _rows(sessions.session_log_report(spark, workdir)) == Counter({(date(2024, 3, 1), 2, 3, 150.0): 1})
