@@ -5,8 +5,8 @@ once through its own log.  Spark has no built-in table sink for update or
 complete mode, so there each task writes its Arrow batches of micro-batch N to
 ``<path>/batch=N/part-<task>.parquet``.  File names depend only on the batch and
 task, so a retried task, or a batch that runs again after a restart, overwrites its own
-files.  A batch is finished once the query's checkpoint has committed it, and readers
-use finished batches only.
+files.  A batch is finished once the query's checkpoint has committed it or a later
+one, and readers use finished batches only.
 
 Readers turn that changelog into a table:
 
@@ -86,9 +86,10 @@ def _open_table(path: str) -> tuple[StructType, list[int]]:
         raise FileNotFoundError(f"no table sink output at {path}")
     with filesystem.open_input_stream(target) as source:
         table = json.loads(source.read().decode())
-    written = {name.removeprefix(f"{BATCH}=") for name in _names(path)}
-    finished = written & set(_names(join_path(table["checkpoint"], "commits")))
-    return StructType.fromJson(table["schema"]), sorted(map(int, finished))
+    written = [name.removeprefix(f"{BATCH}=") for name in _names(path)]
+    # Spark commits batches in order and purges old entries of this log, so the last one stands for all before it.
+    last = max((int(name) for name in _names(join_path(table["checkpoint"], "commits")) if name.isdigit()), default=-1)
+    return StructType.fromJson(table["schema"]), sorted(int(n) for n in written if n.isdigit() and int(n) <= last)
 
 
 def _names(folder: str) -> list[str]:

@@ -50,6 +50,23 @@ def test_upserts_keep_latest_row_per_key(spark, workdir):
     assert log == [(0, "cat", 1), (0, "dog", 1), (1, "dog", 2)]
 
 
+def test_keys_of_batches_purged_from_the_commit_log_stay(spark, workdir):
+    src, out, ck = (os.path.join(workdir, name) for name in ("in", "out", "ck"))
+    for i, word in enumerate(["cat", "dog", "dog", "dog", "dog", "dog"]):
+        _write_batch(src, f"b{i}.parquet", [_msg(i, f"2024-01-01 12:0{i}:00,{word}")])
+    settings = {"spark.sql.streaming.minBatchesToRetain": "2", "spark.sql.streaming.asyncLogPurge.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        run_to_end(write_stream(_words(spark, src), out, ck, mode="update"))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert "0" not in os.listdir(os.path.join(ck, "commits"))
+    table = {r.word: r["count"] for r in read_upserts(spark, out, ["window_start", "window_end", "word"]).collect()}
+    assert table == {"cat": 1, "dog": 5}
+
+
 def test_late_rows_dropped_after_watermark(spark, workdir):
     src = os.path.join(workdir, "in")
     _write_batch(src, "b0.parquet", [_msg(0, "2024-01-01 12:05:00,dog"), _msg(1, "2024-01-01 12:31:00,owl")])
