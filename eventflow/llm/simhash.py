@@ -8,7 +8,8 @@ variants mark linked texts, without comparing all pairs.
 
 The variants of a fingerprint share few leading bits: with r = 2 its 2,081
 variants have 46 different 9-bit prefixes.  Only the fingerprint travels, once per
-prefix, and its variants are made where they meet those of others.  All
+prefix, and its variants are made where they meet those of others; prefixes
+that too many fingerprints share are lengthened.  All
 fingerprints that meet in one variant are linked to each other, so a chain
 through them keeps every connection and no pairs are enumerated.
 """
@@ -62,7 +63,7 @@ def _flips(bits: int, most: int) -> list[int]:
     return [sum(1 << b for b in chosen) for n in range(most + 1) for chosen in combinations(range(bits), n)]
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=32)
 def _low_masks(bits: int, most: int) -> np.ndarray:
     return np.array(_flips(bits, most), dtype=np.uint64)
 
@@ -98,24 +99,54 @@ def _smallest_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np
         np.minimum.at(found, right, least)
 
 
+def _deal(prints: DataFrame, prefix_bits: int, radius: int, most: int) -> DataFrame:
+    """Each fingerprint once per variant prefix, as ``fingerprint``, ``node``, ``bits`` and ``prefix``.
+
+    Prefixes have ``prefix_bits`` bits.  Those under which over ``most`` variants
+    would meet are lengthened until none is left, so near copies with many
+    different fingerprints spread over many groups.  A whole variant as prefix
+    has few fingerprints near it, which ends the lengthening.
+    """
+
+    def prefixes(bits: int, longer: int, spent: Column) -> Column:
+        own = F.shiftrightunsigned("fingerprint", _BITS - bits)
+        masks = F.filter(F.array(*[F.lit(m) for m in _flips(longer, radius)]), lambda m: F.bit_count(m) + spent <= radius)
+        own_end = own.bitwiseAND(F.lit((1 << longer) - 1))
+        return F.transform(masks, lambda m: F.shiftleft("prefix", longer).bitwiseOR(own_end.bitwiseXOR(m)))
+
+    bits = prefix_bits
+    start = prints.select("fingerprint", "node", F.lit(0).alias("bits"), F.lit(0).cast("long").alias("prefix"))
+    sent = start.select("fingerprint", "node", F.lit(bits).alias("bits"), F.explode(prefixes(bits, bits, F.lit(0))).alias("prefix"))
+    while bits < _BITS:
+        spent = F.bit_count(F.shiftrightunsigned("fingerprint", _BITS - bits).bitwiseXOR(F.col("prefix")))
+        made = F.array(*[F.lit(sum(comb(_BITS - bits, n) for n in range(radius - used + 1))) for used in range(radius + 1)])
+        sizes = sent.where(F.col("bits") == bits).groupBy("bits", "prefix").agg(F.sum(made[spent]).alias("variants"))
+        hot = stored(prints.sparkSession, sizes.where(F.col("variants") > most).select("bits", "prefix", F.lit(True).alias("hot")), "hot_prefixes")
+        if hot.isEmpty():
+            break
+        longer = min(6, _BITS - bits)
+        split = F.when(F.col("hot"), prefixes(bits + longer, longer, spent)).otherwise(F.array("prefix"))
+        length = F.when(F.col("hot"), bits + longer).otherwise(F.col("bits"))
+        sent = sent.join(F.broadcast(hot), ["bits", "prefix"], "left").select("fingerprint", "node", length.alias("bits"), F.explode(split).alias("prefix"))
+        bits += longer
+    return sent
+
+
 def linked_fingerprints(prints: DataFrame, total: int, distance: int = 4, variants_per_task: int = 1 << 20) -> DataFrame:
     """Links (``node``, ``other``) that connect all fingerprints within ``distance`` bits.
 
     ``prints`` has one row per distinct fingerprint, with its ``node`` id; ``total`` is their
-    number.  The prefix grows with it, so a group makes about
-    ``variants_per_task`` variants at any size of the corpus.
+    number.  The prefix grows with it, so a group makes about ``variants_per_task``
+    variants at any size of the corpus, and at most four times as many where fingerprints crowd.
     """
     radius = -(-distance // 2)
     variants = total * sum(comb(_BITS, n) for n in range(radius + 1))
     prefix_bits = min(24, max(4, (variants // variants_per_task).bit_length()))
-    masks = F.array(*[F.lit(m) for m in _flips(prefix_bits, radius)])
-    prefix = F.shiftrightunsigned("fingerprint", _BITS - prefix_bits)
-    sent = prints.select("fingerprint", "node", F.explode(F.transform(masks, lambda m: m.bitwiseXOR(prefix))).alias("prefix"))
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         values = group["fingerprint"].to_numpy().astype(np.uint64)
         ids = group["node"].to_numpy()
-        left, right = _meet(values, int(group["prefix"].iloc[0]), prefix_bits, radius)
+        left, right = _meet(values, int(group["prefix"].iloc[0]) % (1 << _BITS), int(group["bits"].iloc[0]), radius)
         if distance % 2:
             near = np.bitwise_count(values[left] ^ values[right]) <= distance
             left, right = left[near], right[near]
@@ -123,7 +154,8 @@ def linked_fingerprints(prints: DataFrame, total: int, distance: int = 4, varian
         moved = least != ids
         return pd.DataFrame({"node": ids[moved], "other": least[moved]})
 
-    return sent.groupBy("prefix").applyInPandas(link, "node long, other long")
+    sent = _deal(prints, prefix_bits, radius, 4 * variants_per_task)
+    return sent.groupBy("bits", "prefix").applyInPandas(link, "node long, other long")
 
 
 def near_duplicates(

@@ -1,8 +1,9 @@
 import random
+from math import comb
 
 import xxhash
 
-from eventflow.llm.simhash import linked_fingerprints, near_duplicates, text_fingerprint
+from eventflow.llm.simhash import _deal, linked_fingerprints, near_duplicates, text_fingerprint
 
 
 def brute_fingerprint(text):
@@ -57,6 +58,27 @@ def test_links_connect_all_near_fingerprints(spark):
             assert label == want
 
 
+def test_crowded_fingerprints_are_spread_over_bounded_groups(spark):
+    """Many different fingerprints a few bits around one value, which all share its prefix."""
+    rng = random.Random(5)
+    centre = rng.getrandbits(63)
+    prints = sorted({centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(2, 5))) for _ in range(150)})
+    frame = spark.createDataFrame(list(zip(prints, range(len(prints)))), "fingerprint long, node long")
+    groups = {}
+    for row in _deal(frame, 9, 2, 1 << 12).collect():
+        spent = (row.fingerprint >> (64 - row.bits) ^ row.prefix).bit_count()
+        made = sum(comb(64 - row.bits, n) for n in range(3 - spent))
+        groups[row.bits, row.prefix] = groups.get((row.bits, row.prefix), 0) + made
+    assert max(groups.values()) <= 1 << 12
+    assert sum(groups.values()) == len(prints) * 2081
+    label = {i: i for i in range(len(prints))}
+    links = [tuple(r) for r in linked_fingerprints(frame, len(prints), 4, 1 << 10).collect()]
+    for _ in range(20):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert label == brute_components(range(len(prints)), prints)
+
+
 def test_repeated_ids_missing_ids_and_empty_tables(spark, make_docs):
     rows = near_duplicates(spark, make_docs(["a b c d e", "a b c d e", "x y z", "a b c d e"], [3, 3, None, None])).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in rows) == [(0, 0), (0, 3), (3, 3), (3, 3)]
