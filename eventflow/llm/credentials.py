@@ -43,13 +43,9 @@ def _digest(run: str) -> bool:
     return bool(_HEX_ONLY.fullmatch(run)) and len(run) in DIGEST_LENGTHS
 
 
-def _name(part: str) -> bool:
-    return bool(re.fullmatch(r"[A-Z]?[a-z]*|[A-Z]+", part))
-
-
 def _known(run: str) -> bool:
-    """Digests, numbers, and names made of letters or of words and counters."""
-    return _digest(run) or all(p.isdigit() or _name(p) for p in _PART.findall(run))
+    """Digests, numbers, and runs of words and counters, whose parts are tested one by one."""
+    return _digest(run) or all(p.isdigit() or re.fullmatch(r"[A-Z]?[a-z]*|[A-Z]+", p) for p in _PART.findall(run))
 
 
 def _free(start: int, end: int, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
@@ -86,7 +82,7 @@ def scanner(vocabulary: str, max_ratio: float) -> Callable[[str], list[tuple[int
             last, telling, found = i, 0, 0
             for j in range(i, len(parts)):
                 part = run[slice(*parts[j])]
-                if _digest(part) or _name(part) and len(part) > 2:
+                if _digest(part):
                     break
                 if len(part) > 2 and not part.isdigit():
                     total += excess(part)
@@ -132,7 +128,7 @@ def secret_spans(text: str | Column, vocabulary: str | None = None, max_ratio: f
     ``api_key``, ``access`` a cloud access key id, ``hex`` a long hexadecimal
     string.  ``random`` is any other string of 20 or more key characters with at
     most ``max_ratio`` characters per token of ``vocabulary``, unless it is a
-    digest, a UUID or a name; names and paths joined to it do not hide it.  A null or empty text has no spans.
+    digest, a UUID or a number; names and paths joined to it do not hide it.  A null or empty text has no spans.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
