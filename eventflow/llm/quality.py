@@ -11,6 +11,7 @@ import re
 from typing import NamedTuple
 
 import numpy as np
+import regex
 from pyspark.sql import Column
 
 from eventflow.llm.common import text_function
@@ -18,6 +19,8 @@ from eventflow.llm.common import text_function
 _SPACES = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 _END = re.compile(r"""[.!?:;…。！？"'”’»)\]]\s*$""")
+# The sentence marks of all scripts, such as the danda, with closing quotes and brackets after them.
+_SENTENCE_END = regex.compile(r"""\p{Sentence_Terminal}[\p{Pe}\p{Pf}\p{Pi}"'\s]*+$""")
 _BOILERPLATE = re.compile(
     r"all rights reserved|licen[sc]ed? under|(released|distributed) under the|terms of (use|service)|privacy policy"
     r"|cookie policy|enable javascript|subscribe to our",
@@ -69,7 +72,7 @@ def good_line(line: str, rules: Rules) -> bool:
     n = len(words)
     if not n:
         return True
-    if not _END.search(line) or _BOILERPLATE.search(line):
+    if not (_END.search(line) or _SENTENCE_END.search(line)) or _BOILERPLATE.search(line):
         return False
     if sum(map(line.count, _SYMBOLS)) > max(1, rules.max_symbols_per_word * n):
         return False

@@ -2,7 +2,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from eventflow.llm.quality import assess, quality, repeated_words
+from eventflow.llm.quality import Rules, assess, good_line, quality, repeated_words
 
 
 def brute_repeats(words):
@@ -42,3 +42,9 @@ def test_every_text_of_a_large_partition_keeps_its_own_figures(spark):
     found = docs.select("id", quality("text", with_text=True)["n_words"].alias("n"))
     assert found.count() == 12_345
     assert found.where("n <> id % 7").count() == 0
+
+
+def test_sentence_marks_of_other_scripts_end_a_line():
+    for line in ("यह एक वाक्य है।", "یہ ایک جملہ ہے۔", "هل هذه جملة؟", "「これは文です。」", "यह एक वाक्य है।» "):
+        assert good_line(line, Rules())
+    assert not good_line("यह एक वाक्य है", Rules())
