@@ -26,6 +26,7 @@ _BOILERPLATE = re.compile(
     r"|cookie policy|enable javascript|subscribe to our",
     re.IGNORECASE,
 )
+_BETWEEN_ENTRIES = re.compile(r"\s[/\\»›>→]+\s|\s*[|·•]\s*")
 _SPAN = 8  # words in a repeated passage
 
 
@@ -66,6 +67,19 @@ def repeated_words(words: list[bytes]) -> int:
     return int(covered.sum())
 
 
+def menu(line: str) -> bool:
+    """Whether a line is a navigation menu or path: mostly short entries between separators.
+
+    Entries start alike, all in lower case or none, unlike the words that a
+    sentence lists between slashes.
+    """
+    entries = [e for e in map(str.strip, _BETWEEN_ENTRIES.split(line)) if e]
+    if len(entries) < 3:
+        return False
+    short = [e for e in entries if e[0].isalnum() and len(e.split()) <= 3]
+    return len(short) >= 0.8 * len(entries) and len({e[0].islower() for e in short}) == 1
+
+
 def good_line(line: str, rules: Rules) -> bool:
     """Whether a line passes every line rule; a line without words does."""
     words = line.split()
@@ -74,6 +88,8 @@ def good_line(line: str, rules: Rules) -> bool:
         return True
     if not (_END.search(line) or _SENTENCE_END.search(line)) or _BOILERPLATE.search(line):
         return False
+    if menu(line):
+        return False
     if sum(map(line.count, _SYMBOLS)) > max(1, rules.max_symbols_per_word * n):
         return False
     if n >= 10 and len(set(words)) < rules.min_distinct_share * n ** 0.8:

@@ -48,3 +48,10 @@ def test_sentence_marks_of_other_scripts_end_a_line():
     for line in ("यह एक वाक्य है।", "یہ ایک جملہ ہے۔", "هل هذه جملة؟", "「これは文です。」", "यह एक वाक्य है।» "):
         assert good_line(line, Rules())
     assert not good_line("यह एक वाक्य है", Rules())
+
+
+def test_menus_fail_even_with_end_punctuation():
+    for line in ("Home / Shop / Cart (3)", "Home » News » Archive:", "home | about us | contact.", "Start · Produkte · Über uns · Hilfe!"):
+        assert not good_line(line, Rules())
+    for line in ("Choose red / green / blue.", "« Oui » « Non » « Bien ».", "It runs at 3 km/h and/or 4 km/h.", "He said / she said."):
+        assert good_line(line, Rules())
