@@ -17,8 +17,9 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int, longest
     counts = {row["label"]: row["count"] for row in labels.groupBy("label").count().orderBy("label").limit(_MOST_LABELS).collect()}
     if not counts:
         return []
-    place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1_000_000, 1_000_000 * per_label // n))])
-    drawn = labels.where(place < shares[F.col("label")]).orderBy(F.xxhash64("id"), "id").limit(2 * per_label * len(counts))
+    # The whole hash as a place from 0 to 1, so that the share of a very common label is not rounded to nothing.
+    place = F.xxhash64("id") / F.lit(2.0**64) + F.lit(0.5)
+    shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, per_label / n))])
+    drawn = labels.where(place <= shares[F.col("label")]).orderBy(F.xxhash64("id"), "id").limit(2 * per_label * len(counts))
     rows = texts.toDF("id", "text").where(F.length("text").between(1, longest)).join(F.broadcast(drawn), "id")
     return sorted({(row["text"], row["label"]) for row in rows.select("text", "label").collect()})

@@ -53,3 +53,9 @@ def test_sample_is_bounded_and_skips_missing_values(make_docs, spark):
     assert 50 <= len(sample) <= 200 and {label for _, label in sample} == {"0", "1"}
     assert all(int(text.split()[1]) % 10 for text, _ in sample)
     assert labelled_sample(docs.select("doc_id", "text"), labels.limit(0), per_label=50) == []
+
+
+def test_sample_holds_rows_of_a_label_with_over_a_million_times_as_many(spark):
+    rows = spark.range(6_000_000)
+    sample = labelled_sample(rows.selectExpr("id", "concat('text ', id)"), rows.selectExpr("id", "'en'"), per_label=5)
+    assert 1 <= len(sample) <= 10
