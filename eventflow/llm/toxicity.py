@@ -6,6 +6,10 @@ better once the toxic dictionary is at hand.  Both compressors also know the
 ordinary dictionary, so ordinary wording costs the same in either and cancels
 out.  A document's score comes from the passages in which the two lengths
 differ most, through a logistic curve fitted to labelled documents.
+
+Insults are few among ordinary words, so one toxic dictionary holds words typical
+of toxic text.  A second one is trained on whole passages of toxic texts and knows
+phrases of ordinary words too; a dictionary of ordinary passages is its counterpart.
 """
 
 import re
@@ -29,6 +33,8 @@ class ToxicityModel(NamedTuple):
     toxic: bytes
     ordinary: bytes
     curve: tuple[float, ...]  # intercept, then one weight per feature
+    toxic_passages: bytes = b""
+    ordinary_passages: bytes = b""
 
 
 def _words(text: str) -> list[bytes]:
@@ -50,19 +56,26 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 
 class _Distance:
-    """Length differences between the two compressors."""
+    """Length differences between the compressors with toxic and with ordinary dictionaries."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
-        self.plain, self.both = _compressor(ordinary), _compressor(toxic + ordinary)
+    def __init__(self, toxic: bytes, ordinary: bytes, toxic_passages: bytes, ordinary_passages: bytes):
+        self.words = _compressor(ordinary), _compressor(toxic + ordinary)
+        self.passages = _compressor(ordinary_passages + ordinary), _compressor(toxic_passages + ordinary)
 
-    def saved(self, window: bytes) -> int:
-        return len(self.plain.compress(window)) - len(self.both.compress(window))
+    def features(self, text: str) -> tuple[float, ...]:
+        """By words: the two largest savings in a window, and the sum of those of three bytes or more.
 
-    def features(self, text: str) -> tuple[float, float, float]:
-        """The two largest savings in a window, and the sum of those of three bytes or more."""
-        saved = sorted(map(self.saved, _windows(_words(text))), reverse=True)[:40] + [0, 0]
-        most, second = (min(max(n, 0), 12) for n in saved[:2])
-        return most / 4, second / 4, min(sum(n for n in saved if n >= 3), 40) / 10
+        By passages: the two largest savings, and the mean of all.
+        """
+        windows = _windows(_words(text))
+        by_words, by_passages = (
+            sorted((len(plain.compress(w)) - len(both.compress(w)) for w in windows), reverse=True) + [0, 0]
+            for plain, both in (self.words, self.passages)
+        )
+        most, second = (min(max(n, 0), 12) for n in by_words[:2])
+        total = min(sum(n for n in by_words[:40] if n >= 3), 40)
+        first, next_one = (max(n, 0) for n in by_passages[:2])
+        return most / 4, second / 4, total / 10, first / 4, next_one / 4, max(sum(by_passages) / max(len(windows), 1), 0)
 
 
 def typical_words(toxic: Iterable[str], ordinary: Iterable[str], least: int = 12, ratio: float = 8.0) -> set[bytes]:
@@ -88,7 +101,7 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def train(examples: list[tuple[str, str]], *, toxic_bytes: int = 3072, ordinary_bytes: int = 16384) -> ToxicityModel:
+def train(examples: list[tuple[str, str]], *, toxic_bytes: int = 3072, ordinary_bytes: int = 16384, passage_bytes: int = 2048) -> ToxicityModel:
     """Fit a model to (text, label) pairs, label '1' marking toxic texts.
 
     Half of the texts train the dictionaries; the curve is fitted to the others.
@@ -104,12 +117,13 @@ def train(examples: list[tuple[str, str]], *, toxic_bytes: int = 3072, ordinary_
     toxic, ordinary = _dictionary(toxic_samples, toxic_bytes), _dictionary(ordinary_samples, ordinary_bytes)
     # Training keeps the most frequent passages; rarer expressions are put in front.
     toxic = b"".join(b" %b" % word for word in sorted(telling) if word not in toxic) + b" " + toxic
-    if not telling or not ordinary:
-        return ToxicityModel(toxic, ordinary or b" ", (-3.0, 0.0, 0.0, 0.0))
-    distance = _Distance(toxic, ordinary)
+    passages = [_dictionary([w for text in split[label][0] for w in _windows(_words(text))], passage_bytes) for label in ("1", "0")]
+    if not all(split[label][1] for label in ("0", "1")) or not ordinary:
+        return ToxicityModel(toxic, ordinary or b" ", (-3.0, *[0.0] * 6), *passages)
+    distance = _Distance(toxic, ordinary, *passages)
     rows = [(1.0, *distance.features(text)) for label in ("0", "1") for text in split[label][1]]
     marks = np.array([int(label) for label in ("0", "1") for _ in split[label][1]], float)
-    return ToxicityModel(toxic, ordinary, _logistic(np.array(rows), marks))
+    return ToxicityModel(toxic, ordinary, _logistic(np.array(rows), marks), *passages)
 
 
 def _logistic(rows: np.ndarray, marks: np.ndarray, penalty: float = 1e-2) -> tuple[float, ...]:
@@ -124,10 +138,10 @@ def _logistic(rows: np.ndarray, marks: np.ndarray, penalty: float = 1e-2) -> tup
 
 
 def toxicity(text: str | Column, model: ToxicityModel) -> Column:
-    """The probability from 0 to 1 that each text is toxic; an empty or null text gets the lowest."""
+    """The probability from 0 to 1 that each text is toxic; an empty or null text gets a low one."""
 
     def make():
-        distance = _Distance(model.toxic, model.ordinary)
+        distance = _Distance(model.toxic, model.ordinary, model.toxic_passages, model.ordinary_passages)
         first, *weights = model.curve
         return lambda text: (float(1 / (1 + np.exp(-first - np.dot(weights, distance.features(text))))),)
 

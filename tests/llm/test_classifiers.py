@@ -42,6 +42,25 @@ def test_toxicity_on_held_out_texts(make_docs):
     assert scores[100] == scores[101] < 0.5 and scores[102] < 0.5
 
 
+def test_toxic_phrases_of_ordinary_words(make_docs):
+    """Invented phrases whose single words are as common in other texts."""
+    rng = random.Random(3)
+    words = sorted({"".join(rng.choice(SYLLABLES["xa"] + SYLLABLES["yb"]) for _ in range(rng.randint(1, 3))) for _ in range(400)})
+    phrases = [" ".join(rng.sample(words, 4)) for _ in range(6)]
+
+    def text(toxic):
+        found = rng.choices(words, k=80)
+        for _ in range(3 * toxic):
+            found.insert(rng.randrange(80), rng.choice(phrases))
+        return " ".join(found)
+
+    model = toxicity.train([(text(i % 2), str(i % 2)) for i in range(400)])
+    docs = make_docs([text(i % 2) for i in range(200)])
+    scores = [r.s for r in docs.orderBy("doc_id").select(toxicity.toxicity("text", model).alias("s")).collect()]
+    assert sum(s >= 0.7 for s in scores[1::2]) >= 50
+    assert sum(s >= 0.7 for s in scores[::2]) <= 15
+
+
 def test_toxicity_without_examples():
     assert toxicity.train([]).curve[0] < 0
 
