@@ -9,7 +9,9 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.llm import byte_pairs, credentials, exact_dedup, language, packing, quality, shards, simhash, token_counts, toxicity
+from eventflow.llm import (
+    byte_pairs, credentials, exact_dedup, language, packing, preference, quality, shards, simhash, token_counts, toxicity
+)
 from eventflow.llm.common import text_function
 from eventflow.llm.samples import labelled_sample
 from eventflow.session import join_path, scratch_dir
@@ -99,6 +101,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of each document, learnt from the labels of two thirds; ``held_out`` marks the others."""
+    docs = _documents(spark, tables_dir)
+    labels = spark.read.parquet(join_path(tables_dir, "labels.parquet")).where(_fold("doc_id", 3) != 1).select("doc_id", "quality")
+    model = preference.train(labelled_sample(docs.select("doc_id", "text"), labels, per_label=1500))
+    scored = docs.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), preference.preference("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All token sequences, written in training order and read back: where each lies, and a checksum of its ids."""
     path = scratch_dir(spark, "training_shards")
