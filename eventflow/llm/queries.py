@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm import (
-    byte_pairs, credentials, exact_dedup, language, packing, preference, quality, shards, simhash, token_counts, toxicity
+    alignment, byte_pairs, credentials, exact_dedup, language, packing, preference, quality, shards, simhash, token_counts, toxicity
 )
 from eventflow.llm.common import text_function
 from eventflow.llm.samples import labelled_sample
@@ -110,6 +110,11 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens align in each document, and how usual these links are among all documents."""
+    return alignment.align_tokens(_documents(spark, tables_dir))
+
+
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All token sequences, written in training order and read back: where each lies, and a checksum of its ids."""
     path = scratch_dir(spark, "training_shards")
