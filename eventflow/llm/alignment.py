@@ -15,108 +15,78 @@ each pair to its documents and hand them their scores, without encoding any text
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from eventflow.llm.common import WordCache, stored, text_function
-from eventflow.llm.word_tokens import byte_letters
+from eventflow.llm.byte_pairs import SPLIT_PATTERN, codec, load_ranks
+from eventflow.llm.common import stored, text_function
 
 _BLOCK = 1 << 12  # documents whose bitmaps are built together
 _MOST_LINKS = 1 << 21  # links held before a block is closed early
+_ID_BITS = 20  # a link is a 64-bit integer: A's id above these bits, B's id within them
+_LONG = 500_000  # characters
 _INDEX = (
     "block long, place int, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
     "a int, b int, plane int, at binary, bits binary"
 )
 _KINDS = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}
 _INDEX_FIELDS = [pa.field(name, _KINDS[kind]) for name, kind in map(str.split, _INDEX.split(","))]
-_SPACE = "▁"
-
-_OTHER_WHITE = "\t\v\f\r\x85\xa0  -     　"
-_ODD_SPACE = re.compile(f"[{_OTHER_WHITE}]")
-_WORDS = re.compile("[ \n]*[^ \n]+|[ \n]+")
-_BETWEEN_WORDS = re.compile(f"(?<=[^ \n{_OTHER_WHITE}])(?=[ \n])")
 
 
 class Aligner:
-    """Aligns the tokens of two vocabularies, word by word, and remembers frequent words."""
-
-    def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
-        self.bytes = Tokenizer.from_file(byte_vocabulary)
-        self.bytes.encode_special_tokens = True  # their strings in a text are ordinary text
-        letters = {letter: byte for byte, letter in byte_letters().items()}
-        size = self.bytes.get_vocab_size()
-        self.a = [bytes(letters.get(c, 63) for c in self.bytes.id_to_token(i)) for i in range(size)]
-        self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_vocabulary)
+    """Aligns the tokens of a table of byte-pair ranks (A) and of a model of text pieces (B)."""
+
+    def __init__(self, ranks: str, pieces: str):
+        self.ranks = ranks
+        known = load_ranks(ranks)
+        self.encoding = tiktoken.Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=known, special_tokens={})
+        self.pieces = sentencepiece.SentencePieceProcessor(model_file=pieces)
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
-        self.b = [
-            bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace(_SPACE, " ").encode() for i, name in enumerate(names)
-        ]
-        # A line feed in front keeps the added space apart from what follows.
-        self.start = len(self.pieces.encode("\n"))
-        # Words can be encoded one by one unless a piece goes on behind a space or a line feed.
-        self.by_words = not any(_SPACE in name.lstrip(_SPACE) or "\n" in name for name in names)
-        self.words = WordCache(self.align, limit=60_000)
-
-    def align(self, part: str) -> tuple[str, int, int, bytes] | None:
-        """Groups as text, tokens of A and of B, and links as pairs of 32-bit ids; None if either tokenizer changes the text."""
-        a, b = self.bytes.encode(part, add_special_tokens=False).ids, self.pieces.encode("\n" + part)[self.start :]
-        data = part.encode()
-        if b"".join([self.a[i] for i in a]) != data or b"".join([self.b[i] for i in b]) != data:
-            return None
-        groups, links = [], []
-        i = j = from_a = from_b = 0
-        end_a, end_b = len(self.a[a[0]]), len(self.b[b[0]])
-        while True:
-            links += (b[j], a[i])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[from_a : i + 1]))}|{','.join(map(str, b[from_b : j + 1]))}")
-                i, j = from_a, from_b = i + 1, j + 1
-                if i == len(a):
-                    break
-                end_a += len(self.a[a[i]])
-                end_b += len(self.b[b[j]])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(self.a[a[i]])
-            else:
-                j += 1
-                end_b += len(self.b[b[j]])
-        return ";".join(groups), len(a), len(b), np.array(links, dtype="<u4").tobytes()
-
-    def text(self, text: str) -> tuple[str, int, int, np.ndarray]:
-        """Groups, tokens of A and B, and links (A's id in the upper 32 bits) of a text with a space before it."""
-        if text:
-            text = " " + text
-            if not self.by_words:
-                found = [self.align(text)]
-            else:
-                parts = _BETWEEN_WORDS.split(text) if _ODD_SPACE.search(text) else _WORDS.findall(text)
-                found = list(map(self.words.__getitem__, parts))
-            if None not in found:
-                groups, a, b, links = zip(*found)
-                return ";".join(groups), sum(a), sum(b), np.frombuffer(b"".join(links), dtype="<i8")
-        return "", 0, 0, np.empty(0, dtype="<i8")
+        self.b = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
+        self.ids = max(*known.values(), len(names)) + 1
+        if self.ids > 1 << _ID_BITS:
+            raise ValueError(f"vocabularies of more than {1 << _ID_BITS} ids are not supported")
+        self.size_a, self.size_b = np.zeros(self.ids, np.int64), np.array(list(map(len, self.b)))
+        self.size_a[list(known.values())] = list(map(len, known))
+        # Each id as it is written within a group, at the end of A's part and at the end of B's.
+        self.names = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
+
+    def align(self, text: str) -> tuple[str, int, int, np.ndarray]:
+        """Groups, tokens of A and B, and links of a text with a space before it (B's tokenizer adds its own)."""
+        ids = self.pieces.encode(text)
+        if not text or b"".join(map(self.b.__getitem__, ids)) != b" " + text.encode():
+            return "", 0, 0, np.empty(0, np.int64)
+        # The library's splitter runs out of stack in white space of a million characters or so.
+        encode = self.encoding.encode_ordinary if len(text) < _LONG else codec(self.ranks).encode
+        a, b = np.array(encode(" " + text)), np.array(ids)
+        end_a, end_b = self.size_a[a].cumsum(), self.size_b[b].cumsum()
+        # Between two neighbouring ends lie the shared bytes of one token of each.
+        ends = np.union1d(end_a, end_b)
+        links = a[np.searchsorted(end_a, ends)] << _ID_BITS | b[np.searchsorted(end_b, ends)]
+        last_a = end_b[np.searchsorted(end_b, end_a)] == end_a
+        last_b = end_a[np.searchsorted(end_a, end_b)] == end_b
+        group = np.concatenate((2 * (last_a.cumsum() - last_a), 2 * (last_b.cumsum() - last_b) + 1))
+        written = np.concatenate((a + self.ids * last_a, b + 2 * self.ids * last_b))[np.argsort(group, kind="stable")]
+        return "".join(map(self.names.__getitem__, written.tolist()))[:-1], len(a), len(b), links
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_vocabulary: str, piece_vocabulary: str) -> Aligner:
+def aligner(ranks: str, pieces: str) -> Aligner:
     """The aligner of two vocabulary files, loaded once per process."""
-    return Aligner(byte_vocabulary, piece_vocabulary)
+    return Aligner(ranks, pieces)
 
 
 def default_vocabularies() -> tuple[str, str]:
     folder = os.environ["TOKENIZER_DIR"]
-    return os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    return os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")
 
 
 def token_groups(text: str | Column, vocabularies: tuple[str, str] | None = None) -> Column:
@@ -125,7 +95,7 @@ def token_groups(text: str | Column, vocabularies: tuple[str, str] | None = None
     '' for a null or empty text and for one that a tokenizer does not give back unchanged.
     """
     paths = vocabularies or default_vocabularies()
-    return text_function("groups string", lambda: lambda text: aligner(*paths).text(text)[:1])(text)["groups"]
+    return text_function("groups string", lambda: lambda text: aligner(*paths).align(text)[:1])(text)["groups"]
 
 
 def link_bitmaps(links: list[np.ndarray]) -> dict[str, pa.Array]:
@@ -135,10 +105,10 @@ def link_bitmaps(links: list[np.ndarray]) -> dict[str, pa.Array]:
     the number of further links has its k-th binary digit set.  ``at`` lists which bytes of the bitmap
     ``bits`` holds, as 16-bit integers; all others are zero.
     """
-    pairs = np.concatenate(links)
     documents = np.repeat(np.arange(len(links)), [len(own) for own in links])
-    ids, codes = np.unique(pairs, return_inverse=True)
-    found, counts = np.unique(codes * _BLOCK + documents, return_counts=True)
+    held = np.sort(np.concatenate(links) * _BLOCK + documents)
+    first = np.flatnonzero(np.diff(held, prepend=-1))
+    found, counts = held[first], np.diff(first, append=len(held))
     planes = []
     for plane in range(1 + int(counts.max() - 1).bit_length()):
         marked = found if plane == 0 else found[(counts - 1 >> plane - 1 & 1).astype(bool)]
@@ -148,7 +118,7 @@ def link_bitmaps(links: list[np.ndarray]) -> dict[str, pa.Array]:
         pair = byte[first] // (_BLOCK >> 3)
         starts = np.flatnonzero(np.diff(pair, prepend=-1))
         sizes = np.diff(starts, append=len(pair))
-        planes.append((ids[pair[starts]], np.full(len(starts), plane), sizes, (byte[first] % (_BLOCK >> 3)).astype("<u2"), bits))
+        planes.append((pair[starts], np.full(len(starts), plane), sizes, (byte[first] % (_BLOCK >> 3)).astype("<u2"), bits))
     pair, number, sizes, at, bits = map(np.concatenate, zip(*planes))
     ends = np.concatenate(([0], np.cumsum(sizes)))
 
@@ -157,7 +127,7 @@ def link_bitmaps(links: list[np.ndarray]) -> dict[str, pa.Array]:
         return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values.tobytes())])
 
     return {
-        "a": pa.array((pair >> 32).astype(np.int32)), "b": pa.array((pair & 0xFFFFFFFF).astype(np.int32)),
+        "a": pa.array((pair >> _ID_BITS).astype(np.int32)), "b": pa.array((pair & (1 << _ID_BITS) - 1).astype(np.int32)),
         "plane": pa.array(number.astype(np.int32)), "at": binary(at), "bits": binary(bits),
     }
 
@@ -173,7 +143,7 @@ def alignment_index(docs: DataFrame, id: str = "doc_id", text: str = "text", *,
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        align = aligner(*paths).text
+        align = aligner(*paths).align
         rows: list[tuple] = []
         links: list[np.ndarray] = []
 

@@ -11,13 +11,14 @@ from eventflow.llm.word_tokens import byte_letters
 
 ODD = [
     None, "", " ", "\n", "a", "  two  spaces ", "tab\tand\r\nline ends \r x", "\x1c!\x1d y", "<|endoftext|> </s> <s>", "under▁score",
-    "naïve Café ½ 世界 😀!", "it's 12345 #*$", " nb   thin　wide\x85next", "\n\n a\n  b \n", "é ﬁ", "\x00\x01", "x" * 3000,
+    "naïve Café ½ 世界 😀!", "it's 12345 #*$", " nb   thin　wide\x85next", "\n\n a\n  b \n", "é ﬁ", "\x00\x01", "x" * 3000, " " * 3000, "a" + "\n" * 3000 + " b",
 ]
 
 
 def aligned_in_full(texts):
     """Whole texts by the two libraries, and every pair of tokens compared."""
-    byte_path, piece_path = alignment.default_vocabularies()
+    ranks, piece_path = alignment.default_vocabularies()
+    byte_path = ranks.replace(".tiktoken", ".json")  # the same vocabulary for another library
     of_bytes, of_pieces = Tokenizer.from_file(byte_path), sentencepiece.SentencePieceProcessor(model_file=piece_path)
     of_bytes.encode_special_tokens = True
     letters = {c: b for b, c in byte_letters().items()}
@@ -83,3 +84,9 @@ def test_no_documents_and_repeated_ids(make_docs):
 
 def test_folder_of_vocabularies_is_a_setting():
     assert all(path.startswith(os.environ["TOKENIZER_DIR"]) for path in alignment.default_vocabularies())
+
+
+def test_very_long_white_space():
+    text = "a" + "\n" * 2_000_000 + "b"
+    groups, a, b, links = alignment.aligner(*alignment.default_vocabularies()).align(text)
+    assert b == 2_000_002 and len(links) >= b and groups.count("|") == groups.count(";") + 1 <= a
