@@ -7,7 +7,6 @@ temperature of the probabilities and the score below which a prediction
 is rejected.
 """
 
-import re
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +15,14 @@ from pyspark.sql import Column
 from eventflow.llm.common import text_function
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _SIZES = (2, 3, 4)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter of any script; digits and number signs such as ½ are none."""
+    return any(map(str.isalpha, text))
+
+
 class LanguageModel(NamedTuple):
     """A trained classifier; ``weights`` holds each n-gram row's share of each language's logit."""
 
@@ -37,7 +40,7 @@ class LanguageModel(NamedTuple):
 
     def predict(self, text: str) -> tuple[str, float, bool]:
         """Language, its probability, and whether that is high enough to trust."""
-        if not _LETTER.search(text) or not self.languages:
+        if not has_letter(text) or not self.languages:
             return UNKNOWN, 0.0, False
         chances = self.probabilities(text)
         best = int(chances.argmax())
@@ -82,7 +85,7 @@ def train(
     for _ in range(epochs):
         for i in random.permutation(used):
             text, language = examples[i]
-            lines = [line for line in text.split("\n") if _LETTER.search(line)] or [text]
+            lines = [line for line in text.split("\n") if has_letter(line)] or [text]
             for part in (text, lines[random.integers(len(lines))]):
                 found, counts = np.unique(ngram_rows(part, rows), return_counts=True)
                 share = (counts / counts.sum()).astype(np.float32)[:, None]
@@ -103,7 +106,7 @@ def train(
 
 def calibrate(model: LanguageModel, held: list[tuple[str, str]], precision: float) -> LanguageModel:
     """Choose the temperature of best likelihood, then the lowest score that keeps ``precision``."""
-    held = [(text, language) for text, language in held if _LETTER.search(text)]
+    held = [(text, language) for text, language in held if has_letter(text)]
     if not held:
         return model
     right = [model.languages.index(language) for _, language in held]

@@ -56,6 +56,7 @@ def pack(
     vocabulary: str | None = None,
     group_tokens: int = 1 << 20,
     linear: float = 8192.0,
+    remembered: int = 200_000,
 ) -> DataFrame:
     """The pieces of all documents, packed into sequences of at most ``length`` tokens.
 
@@ -65,11 +66,12 @@ def pack(
     its sequence and ``offset`` there.  Every input partition is packed by itself in
     groups of ``group_tokens``, without a shuffle.  All sequences are full but a partition's
     last few, whose lengths are powers of two, so none needs padding.
+    ``remembered`` is the number of different words whose ids a worker keeps.
     """
     path = vocabulary or default_vocabulary()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_tokenizer(path).encode
+        encode = word_tokenizer(path, remembered).encode
         end = np.array([end_id], dtype="<u4")
         first = (TaskContext.get().partitionId()) << 33
         waiting: list[tuple] = []  # id, token ids from there on, start, tokens of the document

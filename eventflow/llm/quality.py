@@ -26,7 +26,7 @@ _BOILERPLATE = re.compile(
     r"|cookie policy|enable javascript|subscribe to our",
     re.IGNORECASE,
 )
-_BETWEEN_ENTRIES = re.compile(r"\s[/\\»›>→]+\s|\s*[|·•]\s*")
+_BETWEEN_ENTRIES = re.compile(r"\s[/\\»›>→]+\s|[|·•]")
 _SPAN = 8  # words in a repeated passage
 
 
@@ -82,6 +82,7 @@ def menu(line: str) -> bool:
 
 def good_line(line: str, rules: Rules) -> bool:
     """Whether a line passes every line rule; a line without words does."""
+    line = line.strip()
     words = line.split()
     n = len(words)
     if not n:

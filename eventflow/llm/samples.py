@@ -11,7 +11,8 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, per_label: int, longest
 
     ``texts`` holds ids and texts, ``labels`` ids and labels, in this order.  Rows are drawn by
     a hash of their id, so the same tables give the same sample.  Null labels
-    and texts over ``longest`` characters are left out, which bounds what reaches the driver.
+    and texts over ``longest`` characters are left out, which bounds what reaches the driver.  Of over
+    1,000 different labels, only the first 1,000 in alphabetical order are learnt.
     """
     labels = labels.toDF("id", "label").select("id", F.col("label").cast("string")).where("id is not null and label is not null")
     counts = {row["label"]: row["count"] for row in labels.groupBy("label").count().orderBy("label").limit(_MOST_LABELS).collect()}

@@ -140,7 +140,8 @@ def near_words(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
 
     Returns each pair once, as ``word``, ``n``, ``other`` and ``other_n``.
     """
-    shared = words.sparkSession.sparkContext.broadcast(dictionary)
+    context = words.sparkSession.sparkContext
+    shared = context.broadcast(dictionary)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -160,7 +161,9 @@ def near_words(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
                 found = own.take(pa.array(rows, pa.int64())).append_column("key", pa.array(keys, pa.string()))
                 yield from found.append_column("longer", pa.array(longer, pa.bool_())).to_batches()
 
-    keyed = words.mapInArrow(look_up, "word string, n long, letters long, key string, longer boolean")
+    # A table of words is small next to the work on it, so it is dealt over all cores.
+    dealt = words.repartition(max(context.defaultParallelism, words.count() // 50_000))
+    keyed = dealt.mapInArrow(look_up, "word string, n long, letters long, key string, longer boolean")
     keyed = stored(words.sparkSession, keyed, "word_grams")
     short, long = keyed.where("not longer").alias("a"), keyed.alias("b")
     # An edit adds and removes at most one letter each, which a comparison of the letters held tells at once.

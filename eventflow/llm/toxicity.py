@@ -63,7 +63,7 @@ class _Distance:
         self.passages = _compressor(ordinary_passages + ordinary), _compressor(toxic_passages + ordinary)
 
     def features(self, text: str) -> tuple[float, ...]:
-        """By words: the two largest savings in a window, and the sum of those of three bytes or more.
+        """By words: the two largest savings in a window, and the sum of the 40 largest of three bytes or more.
 
         By passages: the two largest savings, and the mean of all.
         """

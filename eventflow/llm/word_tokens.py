@@ -40,15 +40,19 @@ def default_vocabulary() -> str:
 
 
 class WordTokenizer:
-    """Encodes whole texts by looking up their words."""
+    """Encodes whole texts by looking up their words.
 
-    def __init__(self, path: str):
+    ``remembered`` bounds the different words and word parts kept in memory, a few times
+    that number; fewer take less memory and more time.
+    """
+
+    def __init__(self, path: str, remembered: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = byte_letters()
-        self.pieces = WordCache(self.encode_piece)
-        self.words = WordCache(self.encode_word, limit=200_000)
+        self.pieces = WordCache(self.encode_piece, limit=2 * remembered)
+        self.words = WordCache(self.encode_word, limit=remembered)
 
     def encode_piece(self, piece: str) -> bytes:
         """The ids of lower-case letters, or of symbols, that the splitter would leave together."""
@@ -68,6 +72,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, remembered: int = 200_000) -> WordTokenizer:
     """The tokenizer of a vocabulary file, loaded once per process."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, remembered)

@@ -78,3 +78,9 @@ def test_sample_holds_rows_of_a_label_with_over_a_million_times_as_many(spark):
     rows = spark.range(6_000_000)
     sample = labelled_sample(rows.selectExpr("id", "concat('text ', id)"), rows.selectExpr("id", "'en'"), per_label=5)
     assert 1 <= len(sample) <= 10
+
+
+def test_number_signs_are_no_letters():
+    model = language.train([("ko ri mata", "xa"), ("schtr ung weg", "yb")] * 5, rows=1 << 8)
+    assert [model.predict(text)[0] for text in ("½ ²", "①②", "٣", "_")] == ["und"] * 4
+    assert model.predict("½ é")[0] != "und"

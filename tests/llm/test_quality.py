@@ -1,3 +1,4 @@
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -55,3 +56,11 @@ def test_menus_fail_even_with_end_punctuation():
         assert not good_line(line, Rules())
     for line in ("Choose red / green / blue.", "« Oui » « Non » « Bien ».", "It runs at 3 km/h and/or 4 km/h.", "He said / she said."):
         assert good_line(line, Rules())
+
+
+def test_long_white_space_takes_no_time():
+    start = time.perf_counter()
+    spaces = " " * 1_000_000
+    assert good_line("Home" + spaces + "and away." + spaces, Rules())
+    assert not good_line(f"Home{spaces}|{spaces}News |{spaces}Cart.", Rules())
+    assert time.perf_counter() - start < 1
