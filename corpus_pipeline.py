@@ -50,7 +50,8 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences; one row per piece."""
-    return packing.pack(docs)
+    # The workers of earlier stages stay in use, so few words are kept.
+    return packing.pack(docs, remembered=20_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
