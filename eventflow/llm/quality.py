@@ -82,11 +82,11 @@ def menu(line: str) -> bool:
 
 def good_line(line: str, rules: Rules) -> bool:
     """Whether a line passes every line rule; a line without words does."""
-    line = line.strip()
     words = line.split()
     n = len(words)
     if not n:
         return True
+    line = " ".join(words)  # long white space would slow the patterns down
     if not (_END.search(line) or _SENTENCE_END.search(line)) or _BOILERPLATE.search(line):
         return False
     if menu(line):
