@@ -66,33 +66,36 @@ def interval_join(
     *,
     lower: timedelta = timedelta(0),
     upper: timedelta = timedelta(hours=1),
+    how: str = "inner",
     left_lateness: str | None = None,
     right_lateness: str | None = None,
 ) -> DataFrame:
     """Pair each left row with every right row of the same key whose time lies in
     ``[left_time + lower, left_time + upper]``, both bounds included.
 
-    Pairing is many to many; null keys or times never pair.  The equality key
-    is widened with a time bucket of width ``upper - lower``: the right row
-    goes to its own bucket and the left row to the one or two buckets its range
-    touches, so each pair meets in exactly one bucket.  A key that recurs all
+    Pairing is many to many; null keys or times never pair.  With ``how="left_outer"``
+    a left row without a pair comes out once, with null right columns; on
+    streams that is when the watermark has passed the end of its range.
+
+    The equality key is widened with a time bucket of width ``upper - lower``: a left
+    row goes to the bucket in which its range starts, and a right row to its
+    own bucket and the one before, so each pair meets in exactly one bucket.  A key that recurs all
     through the data (a hot ad) is thus split by time and never compared with
     all its rows.  On streams, the latenesses set each side's watermark and the
     time bounds let Spark evict old state; output is in append mode.
     """
+    if how not in ("inner", "left_outer"):
+        raise ValueError("interval_join supports inner and left_outer joins")
     width = _micros(upper - lower)
     if width <= 0:
         raise ValueError("upper must be after lower")
-    lo_us, hi_us = _micros(lower), _micros(upper)
     if left.isStreaming and left_lateness:
         left = left.withWatermark(left_time, left_lateness)
     if right.isStreaming and right_lateness:
         right = right.withWatermark(right_time, right_lateness)
-    lt = F.unix_micros(F.col(left_time))
-    first = F.floor((lt + F.lit(lo_us)) / F.lit(width))
-    last = F.floor((lt + F.lit(hi_us)) / F.lit(width))
-    left_b = left.withColumn("_bucket", F.explode(F.sequence(first, last)))
-    right_b = right.withColumn("_bucket", F.floor(F.unix_micros(F.col(right_time)) / F.lit(width)))
+    left_b = left.withColumn("_bucket", F.floor((F.unix_micros(left_time) + F.lit(_micros(lower))) / F.lit(width)))
+    own = F.floor(F.unix_micros(right_time) / F.lit(width))
+    right_b = right.where(own.isNotNull()).withColumn("_bucket", F.explode(F.array(own - 1, own)))
     l, r = left_b.alias("l"), right_b.alias("r")
     cond = (
         (F.col(f"l.{left_key}") == F.col(f"r.{right_key}"))
@@ -100,6 +103,6 @@ def interval_join(
         & (F.col(f"r.{right_time}") >= F.col(f"l.{left_time}") + _interval(lower))
         & (F.col(f"r.{right_time}") <= F.col(f"l.{left_time}") + _interval(upper))
     )
-    joined = l.join(r, cond, "inner")
+    joined = l.join(r, cond, how)
     cols = [F.col(f"l.{c}") for c in left.columns] + [F.col(f"r.{c}") for c in right.columns]
     return joined.select(*cols)

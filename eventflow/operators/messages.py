@@ -7,13 +7,14 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, StructField, StructType
 
 from eventflow.functions.columns import field_at, utf8_text
 
 # A message is identified by its place in the topic log.
 MESSAGE_ID = ("topic", "partition", "offset")
 
+_END = "_end"
 _JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
 
@@ -75,11 +76,12 @@ def decode_json(
     name marks those undecodable payloads.
     """
     keep = list(keep)
-    # As the only element of an array, a payload can hold neither several objects nor trailing text.
-    listed = F.concat(F.lit("["), _as_text(df, col), F.lit("]"))
-    parsed = F.from_json(listed, ArrayType(schema), _JSON_OPTIONS)
+    # Read as the first of two array elements, the second being a mark of our own, a payload
+    # can hold neither several objects nor text behind its object.
+    listed = F.concat(F.lit("["), _as_text(df, col), F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(listed, ArrayType(StructType([*schema.fields, StructField(_END, BooleanType())])), _JSON_OPTIONS)
     decoded = df.select(*keep, parsed.alias("_decoded"))
-    record = F.when(F.size("_decoded") == 1, F.col("_decoded")[0])
+    record = F.when((F.size("_decoded") == 2) & F.col("_decoded")[1][_END], F.col("_decoded")[0])
     fields = [record[f.name].alias(f.name) for f in schema.fields]
     if corrupt is not None:
         fields.append(record.isNull().alias(corrupt))

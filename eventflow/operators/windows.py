@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -131,3 +131,23 @@ def sessions(
 def running_count(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows per key since the start; on a stream the counts are kept as state."""
     return df.groupBy(*keys).count()
+
+
+def day_watermarks(inputs: Sequence[tuple[DataFrame, str, str, str]]) -> DataFrame:
+    """The watermark that each day's rows meet in a job that takes in one ``day`` at a time.
+
+    Each input is a table, its column for the day of arrival, its event time and the lateness allowed.
+    A watermark is the latest time of all earlier days minus that allowance, the smallest of all inputs;
+    it is null until each input has had a time.  The result has one row per day.
+    """
+    latest = [f"_latest{i}" for i in range(len(inputs))]
+    days = None
+    for name, (rows, day, time, lateness) in zip(latest, inputs):
+        own = rows.groupBy(F.col(day).alias("day")).agg((F.max(time) - F.expr(f"INTERVAL {lateness}")).alias(name))
+        days = own if days is None else days.join(own, "day", "full_outer")
+    # One row per day is left here, so a single ordered window over all of them is small.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = [F.max(name).over(earlier) for name in latest]
+    known = days.select("day", *[mark.alias(name) for name, mark in zip(latest, marks)])
+    watermark = F.least(*latest) if len(latest) > 1 else F.col(latest[0])
+    return known.select("day", F.when(F.concat(*[F.col(c).cast("string") for c in latest]).isNotNull(), watermark).alias("watermark"))

@@ -13,11 +13,14 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventflow.functions.columns import parse_time
 from eventflow.operators.joins import enrich, interval_join
-from eventflow.operators.windows import tumbling
+from eventflow.operators.messages import MESSAGE_ID
+from eventflow.operators.windows import day_watermarks, tumbling
 from eventflow.plans.common import CLICK, IMPRESSION, decoded, lookup, messages, one_per_message, run_folder
+from eventflow.session import join_path
 from eventflow.streaming.queries import run_to_end
 from eventflow.streaming.sinks import read_output, read_upserts, write_stream
 
@@ -199,6 +202,56 @@ def impression_click_join(spark: SparkSession, tables_dir: str, run_dir: str | N
     return read_output(spark, paths["out"])
 
 
+def unclicked_impressions(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Impressions that nobody clicked within an hour, appended once that is certain.
+
+    That is when the hour and both streams' lateness allowances (60 minutes for
+    impressions, 120 for clicks) have passed.  Impressions without an ad id or a valid time
+    are left out.
+    """
+    imps = impressions(spark, tables_dir, streaming=True).where("impressionAdId is not null and impressionTime is not null")
+    imps = imps.select(
+        F.col("partition").alias("impression_partition"), F.col("offset").alias("impression_offset"), *IMPRESSION.fieldNames()
+    )
+    clks = clicks(spark, tables_dir, streaming=True).select("clickAdId", "clickTime")
+    both = _pairs(imps, clks, how="left_outer", left_lateness="60 minutes", right_lateness="120 minutes")
+    paths = run_folder(spark, "unclicked_impressions", run_dir)
+    run_to_end(write_stream(both.where("clickAdId is null").select(*imps.columns), paths["out"], paths["checkpoint"], mode="append"))
+    return read_output(spark, paths["out"])
+
+
+def ad_pair_losses(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Per day of the impression: impression-click pairs, and how many the lateness allowances lose.
+
+    Both topics are landed from their streams with the day on which the broker got each
+    message.  A pair is lost when either message came too late for a job that takes in one such day at a
+    time and allows 60 minutes for impressions and 120 for clicks.
+    """
+    paths = run_folder(spark, "ad_pair_losses", run_dir)
+
+    def land(name: str, schema: StructType, ad: str, time: str) -> DataFrame:
+        rows = decoded(messages(spark, tables_dir, name, streaming=True), schema, keep=["timestamp"])
+        rows = one_per_message(rows.select(*MESSAGE_ID, ad, parse_time(time).alias(time), F.to_date("timestamp").alias("day")))
+        out = join_path(paths["out"], name)
+        run_to_end(write_stream(rows.select(ad, time, "day"), out, join_path(paths["checkpoint"], name)))
+        return _tally(read_output(spark, out).where(F.col(time).isNotNull()), "n", ad, time, "day")
+
+    imps = land("ad_impressions", IMPRESSION, "impressionAdId", "impressionTime")
+    clks = land("ad_clicks", CLICK, "clickAdId", "clickTime")
+    marks = day_watermarks([(imps, "day", "impressionTime", "60 minutes"), (clks, "day", "clickTime", "120 minutes")])
+    imps = imps.join(marks, "day", "left").select("impressionAdId", "impressionTime", F.col("n").alias("shown"), _late("impressionTime", "late_shown"))
+    clks = clks.join(marks, "day", "left").select("clickAdId", "clickTime", F.col("n").alias("clicked"), _late("clickTime", "late_clicked"))
+    both = F.col("shown") * F.col("clicked")
+    return _pairs(imps, clks).groupBy(F.to_date("impressionTime").alias("day")).agg(
+        F.sum(both).alias("pairs"), F.sum(F.when(F.col("late_shown") | F.col("late_clicked"), both).otherwise(0)).alias("lost_pairs")
+    )
+
+
+def _late(time: str, name: str) -> Column:
+    """Whether a row came after the watermark had passed its time."""
+    return F.coalesce(F.col(time) <= F.col("watermark"), F.lit(False)).alias(name)
+
+
 def campaign_daily_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per campaign name and UTC day of the impression: impressions, impressions
     followed by at least one click on the same ad within the hour, paired

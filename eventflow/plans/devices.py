@@ -17,7 +17,7 @@ from eventflow.operators.filters import where_equal
 from eventflow.operators.joins import enrich
 from eventflow.operators.messages import MESSAGE_ID, decode_json, encode_json, payload_text
 from eventflow.operators.ordering import first_n
-from eventflow.operators.windows import running_count, sessions, sliding, tumbling
+from eventflow.operators.windows import day_watermarks, running_count, sessions, sliding, tumbling
 from eventflow.plans.common import DEVICE, decoded, lookup, messages, one_per_message, run_folder
 from eventflow.session import configure, join_path
 from eventflow.sources.files import read_lines
@@ -253,6 +253,22 @@ def device_activity(spark: SparkSession, tables_dir: str, servers: str | None =
     return read_upserts(spark, counts_out, ["window_start", "window_end", "id"])
 
 
+def device_late_rows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """How many events each 15-minute window loses to a lateness allowance of 15 minutes.
+
+    The topic is landed from its stream with the day on which the broker got each message.  An event is
+    lost when its window had closed for a job that takes in one such day at a time.
+    """
+    rows = _with_time(device_events(spark, tables_dir, streaming=True, keep=["timestamp"]))
+    rows = one_per_message(rows.select(*MESSAGE_ID, "event_time", F.to_date("timestamp").alias("day")))
+    paths = run_folder(spark, "device_late_rows", run_dir)
+    run_to_end(write_stream(_timed(rows).select("day", "event_time"), paths["out"], paths["checkpoint"]))
+    events = read_output(spark, paths["out"])
+    counts = tumbling(events, "event_time", "15 minutes", ["day"])
+    late = counts.join(day_watermarks([(events, "day", "event_time", "15 minutes")]), "day").where("window_end <= watermark")
+    return late.groupBy("window_start", "window_end").agg(F.sum("count").alias("late_events"))
+
+
 def topic_landing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Land every device_info message exactly once, from the earliest offsets.
 

@@ -26,8 +26,20 @@ _SETTINGS = {
 }
 
 
+# State on local disk instead of the heap, unless the session names another store.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on to ``spark`` and return it."""
+    """Apply the settings every job relies on to ``spark`` and return it.
+
+    Streaming state goes to RocksDB, so that it is not bounded by executor memory; a
+    session started with a state store of its own keeps it.
+    """
+    if _STATE_STORE not in dict(spark.sparkContext.getConf().getAll()) and _ON_HEAP in spark.conf.get(_STATE_STORE, _ON_HEAP):
+        spark.conf.set(_STATE_STORE, _ON_DISK)
     for key, value in _SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

@@ -25,6 +25,9 @@ def test_decode_json_edge_cases(spark):
         b'{"id": "\xff\xfe"}',
         b'{"id": "e", "extra": {"x": 1}}',
         b'{"id": "f", "t": 1.7.1}',
+        b'{"id": "g"}] junk',
+        b'{"id": "h"}, {"id": "i"}',
+        b'{"id": "j"} ',
     ]
     rows = decode_json(_bin(spark, payloads), TEXT, corrupt="bad").collect()
     got = [tuple(r) for r in rows]
@@ -42,6 +45,9 @@ def test_decode_json_edge_cases(spark):
         (None, None, True),
         ("e", None, False),
         (None, None, True),
+        (None, None, True),
+        (None, None, True),
+        ("j", None, False),
     ]
 
 
