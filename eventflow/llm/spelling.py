@@ -148,27 +148,29 @@ def near_words(words: DataFrame, dictionary: GramDictionary) -> DataFrame:
         for batch in batches:
             for offset in range(0, len(batch), 2000):
                 part = batch.slice(offset, 2000)
-                rows, keys, longer = [], [], []
+                rows, keys, sides = [], [], []
                 for row, word in enumerate(part["word"].to_pylist()):
                     # A pair is looked up under the length of its shorter word, and each word plays both parts.
                     for size in (len(word), len(word) - 1):
                         for gram, start, end in known.signature(word, size):
                             keys += (f"{gram} {start} {size}", f"{gram} -{end} {size}")
                             rows += (row, row)
-                            longer += (size < len(word),) * 2
+                            sides += (0, 1) if size == len(word) else (2, 2)
                 masks = [sum(1 << b for b in {ord(c) & 63 for c in word}) for word in part["word"].to_pylist()]
                 own = pa.table({"word": part["word"], "n": part["n"], "letters": pa.array([m - (m >> 63 << 64) for m in masks], pa.int64())})
                 found = own.take(pa.array(rows, pa.int64())).append_column("key", pa.array(keys, pa.string()))
-                yield from found.append_column("longer", pa.array(longer, pa.bool_())).to_batches()
+                yield from found.append_column("side", pa.array(sides, pa.int32())).to_batches()
 
     # A table of words is small next to the work on it, so it is dealt over all cores.
     dealt = words.repartition(max(context.defaultParallelism, words.count() // 50_000))
-    keyed = dealt.mapInArrow(look_up, "word string, n long, letters long, key string, longer boolean")
-    keyed = stored(words.sparkSession, keyed, "word_grams")
-    short, long = keyed.where("not longer").alias("a"), keyed.alias("b")
+    keyed = dealt.mapInArrow(look_up, "word string, n long, letters long, key string, side int")
+    # Hashed keys are short to sort; words that a collision brings together fail the comparison below.
+    keyed = stored(words.sparkSession, keyed.withColumn("key", F.xxhash64("key")), "word_grams")
+    # Side 2 is the longer word of a pair.  Words of equal length meet by places from the start (0) alone.
+    short, long = keyed.where("side < 2").alias("a"), keyed.where("side <> 1").alias("b")
     # An edit adds and removes at most one letter each, which a comparison of the letters held tells at once.
     alike = F.bit_count(F.col("a.letters").bitwiseXOR(F.col("b.letters"))) <= 2
-    order = F.col("b.longer") | (F.col("a.word") < F.col("b.word"))
+    order = (F.col("b.side") == 2) | (F.col("a.word") < F.col("b.word"))
     one_edit = F.levenshtein("a.word", "b.word", 1) == 1
     met = short.join(long, (F.col("a.key") == F.col("b.key")) & order & alike & one_edit)
     return met.select("a.word", "a.n", F.col("b.word").alias("other"), F.col("b.n").alias("other_n")).distinct()
