@@ -10,6 +10,7 @@ from eventflow.streaming import read_changelog, run_to_end, write_stream
 from eventflow.streaming.queries import wait_any
 
 JOBS = [
+    devices.device_late_rows, ads.ad_pair_losses, ads.unclicked_impressions,
     devices.topic_landing, devices.user_running_counts, devices.device_activity, devices.iphone_device_feed, devices.device_enrich_left,
     roster.department_running_counts, roster.roster_routing, words.line_word_count, words.clickstream_word_windows,
     words.tumbling_word_counts, ads.impression_click_join, ads.click_user_enrich, rate.rate_multiples, topics.topic_publish,
@@ -51,7 +52,7 @@ def test_resumed_job_gives_the_result_of_one_run(spark, tables, tables_root, wor
     _land(tables, 1, target)
     resumed = _rows(job(spark, target, run_dir=run_dir))
     assert resumed != first
-    if job in (devices.device_activity, words.clickstream_word_windows, ads.impression_click_join):
+    if job in (devices.device_activity, words.clickstream_word_windows, ads.impression_click_join, ads.unclicked_impressions):
         # Rows of the second file may be late, so only a subset is sure to count.
         assert len(resumed) >= len(first)
     else:
