@@ -116,8 +116,8 @@ def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All token sequences, written in training order and read back: where each lies, and a checksum of its ids."""
+    """All token sequences, written in training order and read back: the pieces of documents in each, and a checksum of its ids."""
     path = scratch_dir(spark, "training_shards")
     shards.write_shards(_documents(spark, tables_dir), path, key=20240301)
-    checksum = F.crc32(F.array_join(F.slice("tokens", F.lit(1), F.col("n_tokens").cast("int")), ",").cast("binary"))
-    return shards.read_shards(spark, path).select("slot", "shard", "doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
+    checksum = F.crc32(F.array_join("tokens", ",").cast("binary")).alias("ids_crc32")
+    return shards.read_shards(spark, path).select("slot", "first_slot", checksum).join(shards.read_index(spark, path), "slot")

@@ -3,13 +3,15 @@
 Training reads sequences in a random order, but disks are fast only when read in sequence.
 So the shuffle happens once, when writing: a keyed permutation gives
 every sequence its slot in the training order, and slots are written one after
-another in files of fixed-size records.  Slot k is record k % per_shard of
-shard k // per_shard, so a reader can start or resume anywhere by arithmetic.
+another in files of fixed-size records.  A file's folder names its first slot, so a
+reader can start or resume anywhere by arithmetic.  Documents follow each other
+without a gap; an index beside the files tells which ones each sequence holds.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +19,15 @@ from pyspark.sql import functions as F
 
 from eventflow.llm.common import stored
 from eventflow.llm.word_tokens import default_vocabulary, word_tokenizer
+from eventflow.session import join_path
 
-# A record: document id, position of its first token there, number of tokens, then 16-bit token ids.
-_HEADER = np.dtype([("id", "<i8"), ("start", "<u4"), ("length", "<u4")])
 _ROUNDS = 4
+_PIECES = pa.list_(pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())]))
 
 
 def _record(length: int) -> np.dtype:
-    """The layout of a record, with the line feed that Spark's text writer puts behind it."""
-    return np.dtype([*_HEADER.descr, ("tokens", "<u2", (length,)), ("end", "u1")])
+    """The layout of a record: 16-bit token ids and the line feed that Spark's text writer puts behind them."""
+    return np.dtype([("tokens", "<u2", (length,)), ("end", "u1")])
 
 
 def training_slots(positions: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -49,6 +51,51 @@ def training_slots(positions: np.ndarray, total: int, key: int) -> np.ndarray:
     return slots.astype(np.int64)
 
 
+def shard_size(total: int) -> int:
+    """Sequences per shard: 4,096, and up to 65,536 as the corpus grows."""
+    return min(1 << 16, max(1 << 12, 1 << (total >> 12).bit_length()))
+
+
+def _sequences(docs: DataFrame, id: str, text: str, length: int, end_id: int, vocabulary: str) -> DataFrame:
+    """The documents of each partition, one after another, cut every ``length`` tokens."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, part, at = word_tokenizer(vocabulary).encode, TaskContext.get().partitionId(), 0
+        parts, pieces, filled = [], [], 0  # of the sequence being filled
+        done: list[tuple[bytes, list[dict], int]] = []
+
+        def hand_over() -> pa.RecordBatch:
+            nonlocal at, done
+            tokens, held, sizes = zip(*done)
+            batch = pa.RecordBatch.from_pydict({
+                "part": pa.array(np.full(len(done), part), pa.int64()), "at": pa.array(np.arange(at, at + len(done)), pa.int64()),
+                "n_tokens": pa.array(sizes, pa.int64()), "pieces": pa.array(held, _PIECES), "tokens": pa.array(tokens, pa.binary()),
+            })
+            at, done = at + len(done), []
+            return batch
+
+        for batch in batches:
+            for identity, value in zip(batch[0].to_pylist(), batch[1]):
+                ids, start = np.append(encode(value.as_py() or ""), end_id).astype("<u2"), 0
+                while start < len(ids):
+                    n = min(length - filled, len(ids) - start)
+                    parts.append(ids[start : start + n].tobytes())
+                    pieces.append({"doc_id": identity, "start": start, "length": n})
+                    start, filled = start + n, filled + n
+                    if filled == length:
+                        done.append((b"".join(parts), pieces, filled))
+                        parts, pieces, filled = [], [], 0
+                    if len(done) == 1000:
+                        yield hand_over()
+        if filled:
+            done.append((b"".join(parts).ljust(2 * length, b"\0"), pieces, filled))
+        if done:
+            yield hand_over()
+
+    schema = "part long, at long, n_tokens long, pieces array<struct<doc_id:long,start:long,length:long>>, tokens binary"
+    return docs.select(F.col(id).cast("long"), F.col(text)).mapInArrow(fill, schema)
+
+
 def write_shards(
     docs: DataFrame,
     path: str,
@@ -56,76 +103,48 @@ def write_shards(
     text: str = "text",
     *,
     length: int = 1024,
-    per_shard: int = 4096,
+    per_shard: int | None = None,
     key: int = 0,
     end_id: int = 2,
     vocabulary: str | None = None,
 ) -> int:
     """Write the token sequences of ``docs`` to ``path`` in training order; return their number.
 
-    A document is its token ids and ``end_id``, cut into sequences of ``length``
-    tokens, the last one padded with zeros.  A null or empty text is ``end_id`` alone, and a
-    null id is stored as -1.  Texts are encoded once, into a table in the session's shared folder;
-    the sequences are numbered by their place there.
+    A document is its token ids and ``end_id``; a null or empty text is ``end_id`` alone.  Ids of
+    documents are integers or null.  Sequences have ``length`` tokens, and only the last one of each input
+    partition is padded, with zeros.  ``per_shard`` is the number of sequences in a
+    file (default: ``shard_size``).  Texts are encoded once, into a table in the session's
+    shared folder; the sequences are numbered by their place there.
     """
-    spark = docs.sparkSession
     vocabulary = vocabulary or default_vocabulary()
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, at = word_tokenizer(vocabulary), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ids = [np.append(tokenizer.encode(value.as_py() or ""), end_id).astype("<u2").tobytes() for value in batch[1]]
-            n = np.array([-(-len(tokens) // (2 * length)) for tokens in ids], dtype=np.int64)
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array(np.full(len(ids), part), pa.int64()), "at": pa.array(at + np.cumsum(n) - n),
-                "n": pa.array(n), "id": batch[0], "ids": pa.array(ids, pa.binary()),
-            })
-            at += int(n.sum())
-
-    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(-1)), F.col(text))
-    encoded = stored(spark, rows.mapInArrow(encode, "part long, at long, n long, id long, ids binary"), "token_ids")
-    counts = {row["part"]: row["n"] for row in encoded.groupBy("part").agg(F.sum("n").alias("n")).collect()}
+    if max(end_id + 1, word_tokenizer(vocabulary).tokenizer.get_vocab_size()) > 1 << 16:
+        raise ValueError(f"{vocabulary} has token ids that do not fit in 16 bits")
+    filled = stored(docs.sparkSession, _sequences(docs, id, text, length, end_id, vocabulary), "token_sequences")
+    counts = {row["part"]: row["n"] for row in filled.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
-    firsts = dict(zip(sorted(counts), np.cumsum([0, *(counts[part] for part in sorted(counts))]).tolist()))
-    layout = _record(length)
-    size = layout.itemsize
+    firsts = np.cumsum([0, *(counts.get(part, 0) for part in range(max(counts, default=0)))])
+    per_shard = per_shard or shard_size(total)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for offset in range(0, len(batch), 1000):
-                found, places = [], []
-                for part, at, n, identity, data in zip(*(column.to_pylist() for column in batch.slice(offset, 1000).columns)):
-                    ids = np.frombuffer(data, dtype="<u2")
-                    records = np.zeros(n, dtype=layout)
-                    records["id"], records["start"] = identity, np.arange(n) * length
-                    records["length"] = np.minimum(length, len(ids) - records["start"])
-                    padded = np.zeros(n * length, dtype="<u2")
-                    padded[: len(ids)] = ids
-                    records["tokens"] = padded.reshape(-1, length)
-                    found.append(records)
-                    places.append(np.arange(n) + firsts[part] + at)
-                slots = training_slots(np.concatenate(places), total, key)
-                data = np.concatenate(found).tobytes()
-                yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(slots // per_shard, pa.int64()), "slot": pa.array(slots, pa.int64()),
-                    "record": pa.array([data[i : i + size - 1] for i in range(0, len(data), size)], pa.binary()),
-                })
-
-    records = encoded.mapInArrow(cut, "shard long, slot long, record binary")
-    shards = max(1, -(-total // per_shard))
-    ordered = records.repartition(shards, "shard").sortWithinPartitions("shard", "slot")
+    @F.pandas_udf("long")
+    def slot(part: pd.Series, at: pd.Series) -> pd.Series:
+        return pd.Series(training_slots(firsts[part.to_numpy()] + at.to_numpy(), total, key))
+
+    placed = filled.withColumn("slot", slot("part", "at"))
+    placed.select("slot", "n_tokens", "pieces").write.option("compression", "zstd").parquet(join_path(path, "index"))
     # A string column may hold any bytes; the text writer copies them as they are.
-    ordered.select("shard", F.col("record").cast("string")).write.partitionBy("shard").text(path)
+    records = placed.select((F.col("slot") - F.col("slot") % per_shard).alias("first_slot"), "slot", F.col("tokens").cast("string"))
+    ordered = records.repartitionByRange(max(1, -(-total // per_shard)), "first_slot").sortWithinPartitions("first_slot", "slot")
+    ordered.select("first_slot", "tokens").write.partitionBy("first_slot").text(join_path(path, "shards"))
     return total
 
 
-def read_shards(spark: SparkSession, path: str, *, length: int = 1024, per_shard: int = 4096) -> DataFrame:
-    """The written sequences: ``slot``, ``shard``, ``doc_id``, ``start``, ``n_tokens`` and ``tokens``."""
+def read_shards(spark: SparkSession, path: str, *, length: int = 1024) -> DataFrame:
+    """The written sequences: ``slot``, the ``first_slot`` of their file, and ``tokens`` with any padding."""
     layout = _record(length)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for shard, content in zip(batch[0].to_pylist(), batch[1]):
+            for first, content in zip(batch[0].to_pylist(), batch[1]):
                 records = np.frombuffer(content.as_buffer(), dtype=layout)
                 for at in range(0, len(records), 1024):
                     some = records[at : at + 1024]
@@ -133,12 +152,14 @@ def read_shards(spark: SparkSession, path: str, *, length: int = 1024, per_shard
                     tokens = pa.ListArray.from_arrays(
                         pa.array(np.arange(n + 1) * length, pa.int32()), pa.array(some["tokens"].ravel().astype(np.int32))
                     )
-                    yield pa.RecordBatch.from_pydict({
-                        "slot": pa.array(np.arange(at, at + n) + shard * per_shard, pa.int64()),
-                        "shard": pa.array(np.full(n, shard), pa.int64()), "doc_id": pa.array(some["id"].copy()),
-                        "start": pa.array(some["start"].astype(np.int64)), "n_tokens": pa.array(some["length"].astype(np.int64)),
-                        "tokens": tokens,
-                    })
-
-    files = spark.read.format("binaryFile").load(path).select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("long"), "content")
-    return files.mapInArrow(parse, "slot long, shard long, doc_id long, start long, n_tokens long, tokens array<int>")
+                    slots = pa.array(np.arange(at, at + n) + first, pa.int64())
+                    yield pa.RecordBatch.from_pydict({"slot": slots, "first_slot": pa.array(np.full(n, first), pa.int64()), "tokens": tokens})
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(join_path(path, "shards"))
+    firsts = F.regexp_extract("path", r"first_slot=(\d+)", 1).cast("long")
+    return files.select(firsts, "content").mapInArrow(parse, "slot long, first_slot long, tokens array<int>")
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """What each sequence holds: ``slot``, ``n_tokens`` without padding, and ``pieces`` (doc_id, start, length) in order."""
+    return spark.read.parquet(join_path(path, "index"))

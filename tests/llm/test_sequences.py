@@ -2,10 +2,11 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventflow.llm.packing import pack, place
-from eventflow.llm.shards import read_shards, training_slots, write_shards
+from eventflow.llm.shards import read_index, read_shards, shard_size, training_slots, write_shards
 from eventflow.llm.word_tokens import default_vocabulary, word_tokenizer
 
 
@@ -55,19 +56,34 @@ def test_slots_are_a_keyed_permutation():
 
 def test_shards_round_trip(spark, make_docs, prose, workdir):
     texts = [None, "", *(prose(n, n) for n in (5, 300, 2000))] + [prose(20, i) for i in range(40)]
+    ids = [*range(len(texts) - 2), None, 3]  # a missing id and a repeated one
     stored = os.path.join(workdir, "docs")
-    make_docs(texts).repartition(4).write.parquet(stored)
+    make_docs(texts, ids).repartition(4).write.parquet(stored)
     path = os.path.join(workdir, "shards")
     total = write_shards(spark.read.parquet(stored), path, length=64, per_shard=16, key=9)
-    rows = read_shards(spark, path, length=64, per_shard=16).orderBy("slot").collect()
-    assert [r.slot for r in rows] == list(range(total))
-    found = {}
-    for r in rows:
-        found.setdefault(r.doc_id, {})[r.start] = r.tokens[: r.n_tokens]
-    assert {i: [t for s in sorted(d) for t in d[s]] for i, d in found.items()} == {i: token_ids(t).tolist() for i, t in enumerate(texts)}
-    files = spark.read.format("binaryFile").load(path).select(F.length("content").alias("n")).collect()
-    stride = 16 + 2 * 64 + 1
-    assert len(files) == -(-total // 16) and all(f.n % stride == 0 for f in files)
+    rows = {r.slot: r for r in read_shards(spark, path, length=64).collect()}
+    index = {r.slot: r for r in read_index(spark, path).collect()}
+    assert sorted(rows) == sorted(index) == list(range(total))
+    found = []
+    for slot, held in index.items():
+        assert sum(p.length for p in held.pieces) == held.n_tokens and rows[slot].first_slot == slot - slot % 16
+        at = 0
+        for piece in held.pieces:
+            found.append((piece.doc_id, piece.start, rows[slot].tokens[at : at + piece.length]))
+            at += piece.length
+        assert not any(rows[slot].tokens[at:])
+    tokens = {(i, s, tuple(t)) for i, s, t in found}
+    for i, text in zip(ids, texts):
+        whole, start = token_ids(text).tolist(), 0
+        while start < len(whole):
+            n = next(len(t) for d, s, t in tokens if d == i and s == start and list(t) == whole[start : start + len(t)])
+            start += n
+    assert sum(len(t) for _, _, t in found) == sum(len(token_ids(t)) for t in texts)
+    # Documents share sequences, so only each partition's last one is padded.
+    assert sum(r.n_tokens < 64 for r in index.values()) <= spark.read.parquet(stored).rdd.getNumPartitions()
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{path}/shards").select(F.length("content").alias("n"))
+    stride = 2 * 64 + 1
+    assert sorted(f.n for f in files.collect())[1:] == [16 * stride] * (total // 16 - (total % 16 == 0))
 
 
 def test_shards_of_an_empty_table(spark, make_docs, workdir):
@@ -75,4 +91,10 @@ def test_shards_of_an_empty_table(spark, make_docs, workdir):
     make_docs([]).write.parquet(stored)
     path = os.path.join(workdir, "no_shards")
     assert write_shards(spark.read.parquet(stored), path) == 0
-    assert read_shards(spark, path).count() == 0
+    assert read_shards(spark, path).count() == read_index(spark, path).count() == 0
+
+
+def test_shards_grow_with_the_corpus_and_refuse_wide_ids(make_docs, workdir):
+    assert shard_size(10) == 4096 and shard_size(10**10) == 65536
+    with pytest.raises(ValueError, match="16 bits"):
+        write_shards(make_docs(["a"]), workdir, end_id=1 << 16)
