@@ -21,6 +21,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from eventflow.llm.common import stored, text_function
 
 _KEY_BITS = 64
+_MOST_BUCKETS = 1 << 14  # the directory is built on the driver
 
 
 def _normal(text: str | None) -> bytes:
@@ -67,9 +68,18 @@ def build_directory(counts: dict[int, int], bits: int, capacity: int) -> np.ndar
     return np.array([numbers[bucket] for bucket in slots], dtype=np.int32)
 
 
+def directory_size(total: int, capacity: int) -> tuple[int, int]:
+    """The key bits that a directory for ``total`` keys looks at, and the capacity of its buckets.
+
+    Buckets grow once there would be too many of them, so the bits stay few at any number of keys.
+    """
+    capacity = max(capacity, -(-total // _MOST_BUCKETS))
+    return max(1, (total // capacity).bit_length() + 2), capacity
+
+
 def _directory(keys: DataFrame, total: int, capacity: int) -> np.ndarray:
-    """A directory for a table of keys.  Its size follows the number of buckets, not of rows."""
-    bits = max(1, (total // capacity).bit_length() + 2)
+    """A directory for a table of keys.  Its size is bounded, whatever the number of rows."""
+    bits, capacity = directory_size(total, capacity)
     prefix = F.shiftrightunsigned("key", _KEY_BITS - bits).alias("prefix")
     counts = keys.distinct().groupBy(prefix).count().collect()
     return build_directory({row["prefix"]: row["count"] for row in counts}, bits, capacity)
@@ -150,7 +160,7 @@ def exact_duplicates(spark: SparkSession, docs: DataFrame, id: str = "doc_id", t
     as empty.  Returns ``id``, ``keep_id`` (the group's largest id),
     ``group_size``, ``kept`` and ``text_sha256``.  Rows that repeat an id and text are
     one document: all are kept or none.  ``capacity`` is the number of distinct keys
-    a bucket may hold before it is split.
+    a bucket may hold before it is split; it grows with very large tables.
     """
     docs = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     rows = stored(spark, docs.select("id", text_key("text").alias("k")).select("id", "k.*"), "text_keys")

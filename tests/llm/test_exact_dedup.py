@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from eventflow.llm.exact_dedup import build_directory, drop_exact_duplicates, exact_duplicates
+from eventflow.llm.exact_dedup import build_directory, directory_size, drop_exact_duplicates, exact_duplicates
 
 TEXTS = ["Same Text", None, "", "same text", "ÄB", "äb", "Äb", "other", "SAME TEXT", "long " * 40_000, "LONG " * 40_000]
 
@@ -52,6 +52,13 @@ def test_texts_of_equal_key_are_told_apart(spark, make_docs, monkeypatch):
     assert {r.doc_id: (r.keep_id, r.group_size, r.text_sha256) for r in rows} == brute(TEXTS)
 
 
+def test_directory_stays_small_for_any_number_of_texts():
+    for total in (0, 10, 10**6, 10**10, 10**13):
+        bits, capacity = directory_size(total, 4096)
+        assert bits <= 17 and capacity << bits >= total
+    assert directory_size(10**6, 4096)[1] == 4096
+
+
 def test_directory_splits_overfull_buckets():
     assert build_directory({}, 3, 10).tolist() == [0]
     assert build_directory({0: 5, 1: 5, 7: 5}, 3, 10).tolist() == [0, 1]
