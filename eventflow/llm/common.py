@@ -54,6 +54,16 @@ class WordCache(dict):
         return value
 
 
+def bound_batches(spark: SparkSession, texts: int = 1000, size: str = "8m") -> None:
+    """Let Spark hand the session's Python workers at most so many texts, or bytes, at a time.
+
+    A worker holds a batch several times over, and with Spark's default of 10,000 rows
+    long texts take hundreds of megabytes.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(texts))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the session's shared folder and read back.
 

@@ -73,16 +73,18 @@ def _meet(values: np.ndarray, prefix: int, prefix_bits: int, radius: int) -> tup
     low = np.uint64(_BITS - prefix_bits)
     base = values & ((np.uint64(1) << low) - np.uint64(1)) | np.uint64(prefix) << low
     spent = np.bitwise_count(base ^ values)
-    variants, owners = [], []
+    variants, owners = [], []  # 32-bit owners, as a group makes up to millions of variants
     for used in range(radius + 1):
         own = np.flatnonzero(spent == used)
         masks = _low_masks(int(low), radius - used)
         variants.append((base[own][:, None] ^ masks).ravel())
-        owners.append(np.repeat(own, len(masks)))
+        owners.append(np.repeat(own.astype(np.int32), len(masks)))
     variant, owner = np.concatenate(variants), np.concatenate(owners)
+    del variants, owners
     order = np.argsort(variant)
-    same = variant[order][1:] == variant[order][:-1]
-    links = np.unique(np.stack([owner[order][1:][same], owner[order][:-1][same]], axis=1), axis=0)
+    variant = variant[order]
+    same = np.flatnonzero(variant[1:] == variant[:-1])
+    links = np.unique(np.stack([owner[order[same + 1]], owner[order[same]]], axis=1), axis=0)
     left, right = links[:, 0], links[:, 1]
     near = np.bitwise_count(values[left] ^ values[right]) <= 2 * radius
     return left[near], right[near]
@@ -127,12 +129,12 @@ def _deal(prints: DataFrame, prefix_bits: int, radius: int, most: int) -> DataFr
         longer = min(6, _BITS - bits)
         split = F.when(F.col("hot"), prefixes(bits + longer, longer, spent)).otherwise(F.array("prefix"))
         length = F.when(F.col("hot"), bits + longer).otherwise(F.col("bits"))
-        sent = sent.join(F.broadcast(hot), ["bits", "prefix"], "left").select("fingerprint", "node", length.alias("bits"), F.explode(split).alias("prefix"))
+        sent = sent.join(hot, ["bits", "prefix"], "left").select("fingerprint", "node", length.alias("bits"), F.explode(split).alias("prefix"))
         bits += longer
     return sent
 
 
-def linked_fingerprints(prints: DataFrame, total: int, distance: int = 4, variants_per_task: int = 1 << 20) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, total: int, distance: int = 4, variants_per_task: int = 1 << 19) -> DataFrame:
     """Links (``node``, ``other``) that connect all fingerprints within ``distance`` bits.
 
     ``prints`` has one row per distinct fingerprint, with its ``node`` id; ``total`` is their
