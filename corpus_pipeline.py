@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm import credentials, exact_dedup, packing, quality, simhash
+from eventflow.llm.common import bound_batches
 from eventflow.session import join_path, scratch_dir
 
 
@@ -23,6 +24,7 @@ def _with_text(docs: DataFrame, text) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and documents that fail the quality rules."""
+    bound_batches(spark)
     judged = docs.select(F.struct(*docs.columns).alias("doc"), quality.quality("text", with_text=True).alias("found"))
     kept = judged.where("found.kept").select("doc.*", F.col("found.cleaned").alias("cleaned text"))
     return _with_text(kept, F.col("cleaned text")).select(*docs.columns)
@@ -30,6 +32,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    bound_batches(spark)
     return exact_dedup.drop_exact_duplicates(spark, docs)
 
 
@@ -38,6 +41,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Rows without an id are in no group and stay.
     """
+    bound_batches(spark)
     groups = simhash.near_duplicates(spark, docs)
     dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
@@ -45,11 +49,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
+    bound_batches(spark)
     return _with_text(docs, credentials.redact("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into training sequences; one row per piece."""
+    bound_batches(spark)
     # The workers of earlier stages stay in use, so few words are kept.
     return packing.pack(docs, remembered=20_000)
 
