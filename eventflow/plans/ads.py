@@ -19,24 +19,24 @@ from eventflow.functions.columns import parse_time
 from eventflow.operators.joins import enrich, interval_join
 from eventflow.operators.messages import MESSAGE_ID
 from eventflow.operators.windows import day_watermarks, tumbling
-from eventflow.plans.common import CLICK, IMPRESSION, decoded, lookup, messages, one_per_message, run_folder
+from eventflow.plans.common import CLICK, IMPRESSION, decoded, lookup, messages, one_per_message, run_folder, upserted
 from eventflow.session import join_path
 from eventflow.streaming.queries import run_to_end
-from eventflow.streaming.sinks import read_output, read_upserts, write_stream
+from eventflow.streaming.sinks import read_output, write_stream
 
 PAIR_COLUMNS = ["impressionAdId", "impressionTime", "impressionName", "userId", "clickAdId", "clickTime"]
 
 
-def impressions(spark: SparkSession, tables_dir: str, *, streaming: bool = False) -> DataFrame:
+def impressions(spark: SparkSession, tables_dir: str, *, streaming: bool = False, split: bool = False) -> DataFrame:
     """Decoded impressions with parsed time and message ids, one row per message."""
-    rows = decoded(messages(spark, tables_dir, "ad_impressions", streaming=streaming), IMPRESSION)
+    rows = decoded(messages(spark, tables_dir, "ad_impressions", streaming=streaming, split=split), IMPRESSION)
     rows = rows.withColumn("impressionTime", parse_time("impressionTime"))
     return one_per_message(rows)
 
 
-def clicks(spark: SparkSession, tables_dir: str, *, streaming: bool = False) -> DataFrame:
+def clicks(spark: SparkSession, tables_dir: str, *, streaming: bool = False, split: bool = False) -> DataFrame:
     """Decoded clicks with parsed time and message ids, one row per message."""
-    rows = decoded(messages(spark, tables_dir, "ad_clicks", streaming=streaming), CLICK)
+    rows = decoded(messages(spark, tables_dir, "ad_clicks", streaming=streaming, split=split), CLICK)
     rows = rows.withColumn("clickTime", parse_time("clickTime"))
     return one_per_message(rows)
 
@@ -161,25 +161,21 @@ def click_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def impression_window_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed impressions per campaign name in one-hour windows, all late rows counted."""
-    rows = impressions(spark, tables_dir, streaming=True).select("impressionName", "impressionTime")
+    rows = impressions(spark, tables_dir, streaming=True, split=True).select("impressionName", "impressionTime")
     counts = tumbling(rows, "impressionTime", "1 hour", ["impressionName"])
-    paths = run_folder(spark, "impression_window_counts", run_dir)
-    run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
-    return read_upserts(spark, paths["out"], ["window_start", "window_end", "impressionName"])
+    return upserted(spark, "impression_window_counts", counts, ["window_start", "window_end", "impressionName"], run_dir)
 
 
 def click_window_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed clicks per ad in 15-minute windows of the click time."""
-    rows = clicks(spark, tables_dir, streaming=True).select("clickAdId", "clickTime")
+    rows = clicks(spark, tables_dir, streaming=True, split=True).select("clickAdId", "clickTime")
     counts = tumbling(rows, "clickTime", "15 minutes", ["clickAdId"])
-    paths = run_folder(spark, "click_window_counts", run_dir)
-    run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
-    return read_upserts(spark, paths["out"], ["window_start", "window_end", "clickAdId"])
+    return upserted(spark, "click_window_counts", counts, ["window_start", "window_end", "clickAdId"], run_dir)
 
 
 def click_user_enrich(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed clicks with the clicking user's name and location, or nulls when unknown."""
-    rows = clicks(spark, tables_dir, streaming=True).select(*CLICK.fieldNames())
+    rows = clicks(spark, tables_dir, streaming=True, split=True).select(*CLICK.fieldNames())
     users = lookup(spark, tables_dir).select(F.col("id"), "name", "location")
     joined = enrich(rows, users, ("userId", "id"), "left_outer", spread=8)
     paths = run_folder(spark, "click_user_enrich", run_dir)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -11,6 +11,8 @@ from eventflow.operators.messages import MESSAGE_ID, decode_json, distinct_messa
 from eventflow.session import configure, join_path, scratch_dir
 from eventflow.sources.files import read_table
 from eventflow.sources.topics import ENVELOPE
+from eventflow.streaming.queries import run_to_end
+from eventflow.streaming.sinks import merge_upserts, read_upserts, write_stream
 
 
 def _text_schema(*names: str) -> StructType:
@@ -36,21 +38,24 @@ ROSTER = StructType(
 USER = _text_schema("id", "name", "location")
 
 
+# Files that a micro-batch takes in, where a job may split its backlog.
+FILES_PER_BATCH = 1000
+
+
 def table(tables_dir: str, name: str) -> str:
     return join_path(tables_dir, f"{name}.parquet")
 
 
-def messages(
-    spark: SparkSession, tables_dir: str, name: str, *, streaming: bool = False, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def messages(spark: SparkSession, tables_dir: str, name: str, *, streaming: bool = False, split: bool = False) -> DataFrame:
     """A landed topic's message rows, as a batch or a stream.
 
-    ``max_files_per_trigger`` bounds a micro-batch.  With a lateness allowance, use it
-    only on files landed in broker order: rows of earlier files would else count as late.
+    With ``split`` a backlog is taken in over several micro-batches of ``FILES_PER_BATCH`` files.  Jobs
+    with a lateness allowance don't use it: unless files are landed in broker order, rows of
+    earlier files would count as late.
     """
     configure(spark)
     return read_table(spark, table(tables_dir, name), schema=ENVELOPE, streaming=streaming,
-                      max_files_per_trigger=max_files_per_trigger)
+                      max_files_per_trigger=FILES_PER_BATCH if split else None)
 
 
 def decoded(
@@ -87,3 +92,14 @@ def run_folder(spark: SparkSession, name: str, run_dir: str | None = None) -> di
     """
     root = run_dir or scratch_dir(spark, name)
     return {"root": root, "out": join_path(root, "out"), "checkpoint": join_path(root, "checkpoint")}
+
+
+def upserted(spark: SparkSession, name: str, counts: DataFrame, keys: Sequence[str], run_dir: str | None = None) -> DataFrame:
+    """Run ``counts`` in update mode as the job ``name`` and return the latest row per key.
+
+    Once a job resumed many times has gathered 100 micro-batches, they are merged.
+    """
+    paths = run_folder(spark, name, run_dir)
+    run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
+    merge_upserts(spark, paths["out"], keys)
+    return read_upserts(spark, paths["out"], keys)

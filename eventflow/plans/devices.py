@@ -18,11 +18,11 @@ from eventflow.operators.joins import enrich
 from eventflow.operators.messages import MESSAGE_ID, decode_json, encode_json, payload_text
 from eventflow.operators.ordering import first_n
 from eventflow.operators.windows import day_watermarks, running_count, sessions, sliding, tumbling
-from eventflow.plans.common import DEVICE, decoded, lookup, messages, one_per_message, run_folder
+from eventflow.plans.common import DEVICE, decoded, lookup, messages, one_per_message, run_folder, upserted
 from eventflow.session import configure, join_path
 from eventflow.sources.files import read_lines
 from eventflow.streaming.queries import run_to_end, wait_any
-from eventflow.streaming.sinks import read_complete, read_landed_topic, read_output, read_upserts, write_stream, write_topic
+from eventflow.streaming.sinks import merge_upserts, read_complete, read_landed_topic, read_output, read_upserts, write_stream, write_topic
 
 IPHONE_TOPIC = "iPhone_devices"
 
@@ -34,9 +34,9 @@ TOPIC_LANDING_SQL = (
 CLICKSTREAM_TEXT = StructType([StructField(n, StringType()) for n in ("id", "eventTime", "clickedResource")])
 
 
-def device_events(spark: SparkSession, tables_dir: str, *, streaming: bool = False, keep=()) -> DataFrame:
+def device_events(spark: SparkSession, tables_dir: str, *, streaming: bool = False, split: bool = False, keep=()) -> DataFrame:
     """Decoded device events with the message id columns, one row per landed row."""
-    return decoded(messages(spark, tables_dir, "device_feed", streaming=streaming), DEVICE, keep=keep)
+    return decoded(messages(spark, tables_dir, "device_feed", streaming=streaming, split=split), DEVICE, keep=keep)
 
 
 def _with_time(df: DataFrame) -> DataFrame:
@@ -146,28 +146,26 @@ def add_to_cart_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upsert_windows(spark: SparkSession, name: str, counts: DataFrame, key: list[str], run_dir: str | None = None) -> DataFrame:
-    paths = run_folder(spark, name, run_dir)
-    run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
-    return read_upserts(spark, paths["out"], ["window_start", "window_end", *key])
+    return upserted(spark, name, counts, ["window_start", "window_end", *key], run_dir)
 
 
 def device_resource_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed device events per clicked resource in 10-minute windows, all late rows counted."""
-    events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "clickedResource", "event_time"))
+    events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True, split=True)), "clickedResource", "event_time"))
     counts = tumbling(events, "event_time", "10 minutes", ["clickedResource"])
     return _upsert_windows(spark, "device_resource_windows", counts, ["clickedResource"], run_dir)
 
 
 def device_type_sliding(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed device events per device type in 10-minute windows every 5 minutes."""
-    events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "deviceType", "event_time"))
+    events = _timed(_per_message(_with_time(device_events(spark, tables_dir, streaming=True, split=True)), "deviceType", "event_time"))
     counts = sliding(events, "event_time", "10 minutes", "5 minutes", ["deviceType"])
     return _upsert_windows(spark, "device_type_sliding", counts, ["deviceType"], run_dir)
 
 
 def iphone_user_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed iPhone events per user in 15-minute windows."""
-    events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "id", "deviceType", "event_time")
+    events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True, split=True)), "id", "deviceType", "event_time")
     events = _timed(where_equal(events, "deviceType", "iPhone"))
     counts = tumbling(events, "event_time", "15 minutes", ["id"])
     return _upsert_windows(spark, "iphone_user_windows", counts, ["id"], run_dir)
@@ -175,7 +173,7 @@ def iphone_user_windows(spark: SparkSession, tables_dir: str, run_dir: str | Non
 
 def add_to_cart_windows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed add-to-cart events in 15-minute windows."""
-    events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True)), "clickedResource", "event_time")
+    events = _per_message(_with_time(device_events(spark, tables_dir, streaming=True, split=True)), "clickedResource", "event_time")
     events = _timed(where_equal(events, "clickedResource", "addToCart"))
     counts = tumbling(events, "event_time", "15 minutes")
     return _upsert_windows(spark, "add_to_cart_windows", counts, [], run_dir)
@@ -183,14 +181,14 @@ def add_to_cart_windows(spark: SparkSession, tables_dir: str, run_dir: str | Non
 
 def user_running_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running count of device messages per user id, as a complete table."""
-    events = _per_message(device_events(spark, tables_dir, streaming=True), "id")
+    events = _per_message(device_events(spark, tables_dir, streaming=True, split=True), "id")
     paths = run_folder(spark, "user_running_counts", run_dir)
     run_to_end(write_stream(running_count(events, ["id"]), paths["out"], paths["checkpoint"], mode="complete"))
     return read_complete(spark, paths["out"])
 
 
 def _enrich_stream(spark: SparkSession, tables_dir: str, how: str, name: str, run_dir: str | None = None) -> DataFrame:
-    events = _per_message(device_events(spark, tables_dir, streaming=True), *DEVICE.fieldNames())
+    events = _per_message(device_events(spark, tables_dir, streaming=True, split=True), *DEVICE.fieldNames())
     users = lookup(spark, tables_dir).select("id", "name", "location")
     joined = enrich(events, users, "id", how, spread=8)
     paths = run_folder(spark, name, run_dir)
@@ -222,7 +220,7 @@ def iphone_device_feed(spark: SparkSession, tables_dir: str, servers: str | None
     """
     paths = run_folder(spark, "iphone_device_feed", run_dir)
     landing = join_path(paths["root"], "topics")
-    feed = iphone_messages(device_events(spark, tables_dir, streaming=True))
+    feed = iphone_messages(device_events(spark, tables_dir, streaming=True, split=True))
     run_to_end(write_topic(feed, IPHONE_TOPIC, paths["checkpoint"], servers=servers, landing=landing))
     landed = read_landed_topic(spark, landing, IPHONE_TOPIC)
     return landed.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -250,7 +248,9 @@ def device_activity(spark: SparkSession, tables_dir: str, servers: str | None =
     }
     wait_any(queries)
     run_to_end(*queries.values())
-    return read_upserts(spark, counts_out, ["window_start", "window_end", "id"])
+    keys = ["window_start", "window_end", "id"]
+    merge_upserts(spark, counts_out, keys)
+    return read_upserts(spark, counts_out, keys)
 
 
 def device_late_rows(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -276,7 +276,7 @@ def topic_landing(spark: SparkSession, tables_dir: str, run_dir: str | None = No
     Parquet sink commits each micro-batch once, so a stop and restart on the
     same checkpoint neither loses nor repeats a message.
     """
-    rows = one_per_message(messages(spark, tables_dir, "device_feed", streaming=True))
+    rows = one_per_message(messages(spark, tables_dir, "device_feed", streaming=True, split=True))
     paths = run_folder(spark, "topic_landing", run_dir)
     run_to_end(write_stream(rows, paths["out"], paths["checkpoint"], mode="append"))
     return read_output(spark, paths["out"])

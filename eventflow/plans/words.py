@@ -10,11 +10,11 @@ from eventflow.functions.columns import parse_time
 from eventflow.operators.messages import MESSAGE_ID, decode_delimited
 from eventflow.operators.text import word_count
 from eventflow.operators.windows import sliding, tumbling
-from eventflow.plans.common import messages, one_per_message, run_folder, table
+from eventflow.plans.common import messages, one_per_message, run_folder, table, upserted
 from eventflow.plans.sql import message_text, strict_time
 from eventflow.sources.files import read_lines, read_table
 from eventflow.streaming.queries import run_to_end
-from eventflow.streaming.sinks import read_changelog, read_complete, read_output, read_upserts, write_stream
+from eventflow.streaming.sinks import read_changelog, read_complete, read_output, write_stream
 
 WORD_KEYS = ["window_start", "window_end", "word"]
 
@@ -62,23 +62,21 @@ WHERE token <> '' GROUP BY token
 TEXT_LINES_SQL = "SELECT value FROM text_lines"
 
 
-def timed_words(spark: SparkSession, tables_dir: str, *, streaming: bool = False) -> DataFrame:
+def timed_words(spark: SparkSession, tables_dir: str, *, streaming: bool = False, split: bool = False) -> DataFrame:
     """Timed word messages split by position and parsed, with message ids."""
     rows = decode_delimited(
-        messages(spark, tables_dir, "timed_words", streaming=streaming), ["time", "word"], keep=MESSAGE_ID
+        messages(spark, tables_dir, "timed_words", streaming=streaming, split=split), ["time", "word"], keep=MESSAGE_ID
     )
     return rows.select(*MESSAGE_ID, parse_time("time").alias("event_time"), "word")
 
 
-def _counted_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = timed_words(spark, tables_dir, streaming=True).where(F.col("event_time").isNotNull())
+def _counted_words(spark: SparkSession, tables_dir: str, *, split: bool = False) -> DataFrame:
+    rows = timed_words(spark, tables_dir, streaming=True, split=split).where(F.col("event_time").isNotNull())
     return one_per_message(rows).select("event_time", "word")
 
 
 def _upserted(spark: SparkSession, name: str, counts: DataFrame, run_dir: str | None = None) -> DataFrame:
-    paths = run_folder(spark, name, run_dir)
-    run_to_end(write_stream(counts, paths["out"], paths["checkpoint"], mode="update"))
-    return read_upserts(spark, paths["out"], WORD_KEYS)
+    return upserted(spark, name, counts, WORD_KEYS, run_dir)
 
 
 def timed_word_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +86,13 @@ def timed_word_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed words per 10-minute window, every late row counted, upserted by window and word."""
-    counts = tumbling(_counted_words(spark, tables_dir), "event_time", "10 minutes", ["word"])
+    counts = tumbling(_counted_words(spark, tables_dir, split=True), "event_time", "10 minutes", ["word"])
     return _upserted(spark, "tumbling_word_counts", counts, run_dir)
 
 
 def sliding_word_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streamed words per 10-minute window starting every 5 minutes, every late row counted."""
-    counts = sliding(_counted_words(spark, tables_dir), "event_time", "10 minutes", "5 minutes", ["word"])
+    counts = sliding(_counted_words(spark, tables_dir, split=True), "event_time", "10 minutes", "5 minutes", ["word"])
     return _upserted(spark, "sliding_word_counts", counts, run_dir)
 
 

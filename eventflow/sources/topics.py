@@ -66,3 +66,18 @@ def read_rate(spark: SparkSession, rows_per_second: int, *, num_partitions: int
     if num_partitions:
         reader = reader.option("numPartitions", num_partitions)
     return reader.load()
+
+
+def read_rate_batches(spark: SparkSession, rows_per_batch: int, *, start: int = 0, advance: int = 1000, num_partitions: int | None = None) -> DataFrame:
+    """A repeatable rate source: every micro-batch has exactly ``rows_per_batch`` rows.
+
+    Rows are ``timestamp``, ``value`` counting from 0.  A micro-batch has one time: ``start``, in
+    milliseconds since 1970, plus ``advance`` for each one before it.  So every run gives the same rows,
+    however fast it is; with an ``availableNow`` trigger each run takes one micro-batch.
+    """
+    reader = spark.readStream.format("rate-micro-batch").options(
+        rowsPerBatch=rows_per_batch, startTimestamp=start, advanceMillisPerBatch=advance
+    )
+    if num_partitions:
+        reader = reader.option("numPartitions", num_partitions)
+    return reader.load()

@@ -1,8 +1,8 @@
 """Table and topic sinks for streaming queries.
 
 Append mode uses Spark's Parquet file sink, which commits each micro-batch
-once through its own log.  Spark has no built-in table sink for update or
-complete mode, so there each task writes its Arrow batches of micro-batch N to
+once through its own log, and complete mode the sink of ``eventflow.streaming.complete``.
+Neither takes update mode, so there each task writes its Arrow batches of micro-batch N to
 ``<path>/batch=N/part-<task>.parquet``.  File names depend only on the batch and
 task, so a retried task, or a batch that runs again after a restart, overwrites its own
 files.  A batch is finished once the query's checkpoint has committed it or a later
@@ -10,14 +10,17 @@ one, and readers use finished batches only.
 
 Readers turn that changelog into a table:
 
-* update mode — the latest row per key (merge on read);
-* complete mode — the latest batch only;
+* ``read_upserts`` — the latest row per key (merge on read);
 * ``read_changelog`` — every emitted row with its batch id.
+
+``merge_upserts`` merges finished batches into one table, so that readers open few folders
+however long a query has run.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -30,8 +33,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StructType
 
 from eventflow.session import join_path
+from eventflow.streaming.complete import CompleteTable, read_complete
 
 BATCH = "batch"
+MERGED = "merged"
 _TABLE_FILE = "_table.json"
 
 
@@ -79,7 +84,7 @@ def _describe_table(path: str, schema: StructType, checkpoint: str) -> None:
 
 
 def _open_table(path: str) -> tuple[StructType, list[int]]:
-    """The schema of a table written in update or complete mode, and its finished batches."""
+    """The schema of a table written in update mode, and its finished batches."""
     filesystem, root = _filesystem(path)
     target = f"{root}/{_TABLE_FILE}"
     if filesystem.get_file_info(target).type == fs.FileType.NotFound:
@@ -122,13 +127,22 @@ def write_stream(
             .option("checkpointLocation", checkpoint)
             .outputMode("append")
         )
-    elif mode in ("update", "complete"):
+    elif mode == "complete":
+        _filesystem(path)
+        df.sparkSession.dataSource.register(CompleteTable)
+        writer = (
+            df.writeStream.format(CompleteTable.name())
+            .option("path", path)
+            .option("checkpointLocation", checkpoint)
+            .outputMode("complete")
+        )
+    elif mode == "update":
         _describe_table(path, df.schema, checkpoint)
         writer = (
             df.mapInArrow(_batch_writer(path), df.schema)
             .writeStream.format("noop")
             .option("checkpointLocation", checkpoint)
-            .outputMode(mode)
+            .outputMode("update")
         )
     else:
         raise ValueError(f"unknown output mode {mode!r}")
@@ -138,8 +152,11 @@ def write_stream(
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """Every row an update- or complete-mode query emitted, with its ``batch`` id."""
-    schema, batches = _open_table(path)
+    """Every row an update-mode query emitted, with its ``batch`` id."""
+    return _read_batches(spark, path, *_open_table(path))
+
+
+def _read_batches(spark: SparkSession, path: str, schema: StructType, batches: list[int]) -> DataFrame:
     full = StructType(list(schema.fields)).add(BATCH, IntegerType())
     if not batches:
         return spark.createDataFrame([], full)
@@ -153,18 +170,35 @@ def read_upserts(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFra
     A key is emitted at most once per batch, so the row of its highest batch is
     its latest value.  Null keys are a key like any other.
     """
-    log = read_changelog(spark, path)
+    schema, batches = _open_table(path)
+    last, merged = _last_merge(path)
+    log = _read_batches(spark, path, schema, [n for n in batches if n > last])
+    if merged:
+        log = spark.read.schema(schema).parquet(merged).withColumn(BATCH, F.lit(last)).unionByName(log)
     values = [c for c in log.columns if c not in (*keys, BATCH)]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
-def read_complete(spark: SparkSession, path: str) -> DataFrame:
-    """The current table of a complete-mode query: its latest batch."""
-    schema, batches = _open_table(path)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(join_path(path, f"{BATCH}={batches[-1]}"))
+def _last_merge(path: str) -> tuple[int, str | None]:
+    """The last batch that a finished merge holds, and the folder of that merge; -1 and None without one."""
+    found = [(int(name.split("=")[1].split("-")[0]), join_path(path, name)) for name in _names(path) if name.startswith(f"{MERGED}=")]
+    return next(((n, folder) for n, folder in sorted(found, reverse=True) if "_SUCCESS" in _names(folder)), (-1, None))
+
+
+def merge_upserts(spark: SparkSession, path: str, keys: Sequence[str], *, after: int = 100) -> bool:
+    """Merge an update-mode table's finished batches, if at least ``after`` are not merged yet.
+
+    The latest row per key goes to a folder of its own, from which ``read_upserts`` then starts.
+    The batches stay for ``read_changelog``.  Returns whether there was a merge.
+    """
+    last, _ = _last_merge(path)
+    _, batches = _open_table(path)
+    if sum(n > last for n in batches) < after:
+        return False
+    # Batches finished meanwhile may be merged too; reading them again later changes nothing.
+    read_upserts(spark, path, keys).write.parquet(join_path(path, f"{MERGED}={batches[-1]}-{uuid.uuid4().hex[:12]}"))
+    return True
 
 
 def read_output(spark: SparkSession, path: str, mode: str = "append", keys: Sequence[str] = ()) -> DataFrame:
@@ -180,7 +214,7 @@ def read_output(spark: SparkSession, path: str, mode: str = "append", keys: Sequ
 
 def write_topic(
     df: DataFrame,
-    topic: str,
+    topic: str | None,
     checkpoint: str,
     *,
     servers: str | None = None,
@@ -190,27 +224,31 @@ def write_topic(
 ) -> StreamingQuery:
     """Append ``key``, ``value`` rows to a topic, at least once.
 
+    With ``topic`` None, each row goes to the topic that its column ``topic`` names, so one
+    query serves several topics.
     With ``servers`` the rows go to the broker through Spark's Kafka sink.
     With ``landing`` they go to ``<landing>/topic=<topic>`` as Parquet message
     rows (``key``, ``value`` as bytes), for runs without a broker; read them
     back with ``read_landed_topic``.
     """
     trigger = trigger or {"availableNow": True}
-    rows = df.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
+    own = [] if topic else ["topic"]
+    rows = df.select(*own, F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
     if servers:
         writer = (
             rows.writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
-            .option("topic", topic)
+            .options(**({"topic": topic} if topic else {}))
             .option("checkpointLocation", checkpoint)
             .outputMode("append")
         )
     elif landing:
         writer = (
             rows.writeStream.format("parquet")
-            .option("path", join_path(landing, f"topic={topic}"))
+            .option("path", join_path(landing, f"topic={topic}") if topic else landing)
             .option("checkpointLocation", checkpoint)
             .outputMode("append")
+            .partitionBy(*own)
         )
     else:
         raise ValueError("write_topic needs servers or a landing folder")
@@ -223,3 +261,8 @@ def read_landed_topic(spark: SparkSession, landing: str, topic: str) -> DataFram
     """Messages written by ``write_topic`` to a landing folder, with ``topic``."""
     path = join_path(landing, f"topic={topic}")
     return spark.read.parquet(path).withColumn("topic", F.lit(topic))
+
+
+def read_landed_topics(spark: SparkSession, landing: str) -> DataFrame:
+    """Messages that one ``write_topic`` query landed for several topics: ``topic``, ``key`` and ``value``."""
+    return spark.read.schema("key binary, value binary, topic string").parquet(landing).select("topic", "key", "value")

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from eventflow.plans import ads, devices, rate, roster, sessions, topics, words
+from eventflow.plans import ads, common, devices, rate, roster, sessions, topics, words
 from eventflow.streaming import read_changelog, run_to_end, write_stream
 from eventflow.streaming.queries import wait_any
 
@@ -59,6 +59,24 @@ def test_resumed_job_gives_the_result_of_one_run(spark, tables, tables_root, wor
         assert resumed == _rows(job(spark, f"{tables_root}/sf0.001"))
 
 
+SPLITTING = [
+    ads.impression_window_counts, ads.click_user_enrich, devices.device_resource_windows, devices.user_running_counts,
+    roster.roster_current, roster.roster_routing, words.sliding_word_counts,
+]
+
+
+@pytest.mark.parametrize("job", SPLITTING, ids=lambda job: job.__name__)
+def test_many_micro_batches_give_the_result_of_one(spark, tables, tables_root, workdir, monkeypatch, job):
+    target, run_dir = os.path.join(workdir, "in"), os.path.join(workdir, "run")
+    _land(tables, 1, target)
+    _land(tables, 0, target)
+    monkeypatch.setattr(common, "FILES_PER_BATCH", 1)
+    result = _rows(job(spark, target, run_dir=run_dir))
+    commits = [os.path.join(folder, name) for folder, _, names in os.walk(f"{run_dir}/checkpoint") if folder.endswith("commits") for name in names]
+    assert any(path.endswith("/1") for path in commits)
+    assert result == _rows(job(spark, f"{tables_root}/sf0.001"))
+
+
 def test_unfinished_batches_are_not_read(spark, tables, workdir):
     from pyspark.sql import functions as F
 

@@ -6,11 +6,14 @@ from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from eventflow.operators import decode_delimited, distinct_messages, running_count, tumbling
-from eventflow.sources import read_table
-from eventflow.streaming import read_changelog, read_complete, read_output, read_upserts, run_to_end, write_stream
+from eventflow.operators import decode_delimited, distinct_messages, multiples, running_count, tumbling
+from eventflow.sources import read_rate_batches, read_table
+from eventflow.streaming import (
+    merge_upserts, read_changelog, read_complete, read_landed_topics, read_output, read_upserts, run_to_end, write_stream, write_topic
+)
 
 SCHEMA = "topic string, partition int, offset bigint, value string"
 
@@ -137,3 +140,67 @@ def test_bounded_copy_removal(spark, workdir):
     out, ck = os.path.join(workdir, "out"), os.path.join(workdir, "ck")
     run_to_end(write_stream(distinct_messages(s, within=("timestamp", "1 day")), out, ck, mode="append"))
     assert sorted(r.offset for r in read_output(spark, out).collect()) == [0, 1]
+
+
+def test_merged_updates_read_like_all_batches(spark, workdir):
+    src, out, ck = (os.path.join(workdir, name) for name in ("in", "out", "ck"))
+    keys = ["window_start", "window_end", "word"]
+
+    def run(first, words):
+        for i, word in enumerate(words, first):
+            _write_batch(src, f"b{i}.parquet", [_msg(i, f"2024-01-01 12:0{i}:00,{word}")])
+        run_to_end(write_stream(_words(spark, src), out, ck, mode="update"))
+
+    def table():
+        return {r.word: r["count"] for r in read_upserts(spark, out, keys).collect()}
+
+    run(0, ["cat", "dog", "dog"])
+    assert not merge_upserts(spark, out, keys, after=4)
+    assert merge_upserts(spark, out, keys, after=3) and not merge_upserts(spark, out, keys, after=1)
+    assert table() == {"cat": 1, "dog": 2}
+    os.makedirs(f"{out}/merged=99-unfinished")  # a merge that was stopped
+    run(3, ["dog", "owl"])
+    assert table() == {"cat": 1, "dog": 3, "owl": 1}
+    files = read_upserts(spark, out, keys).inputFiles()
+    assert not any(f"batch={n}/" in file for n in range(3) for file in files)
+    assert merge_upserts(spark, out, keys, after=2) and table() == {"cat": 1, "dog": 3, "owl": 1}
+    assert [r.batch for r in read_changelog(spark, out).orderBy("batch").collect()] == [0, 1, 2, 3, 4]
+
+
+def test_complete_output_shows_finished_micro_batches_only(spark, workdir):
+    src, out, ck = (os.path.join(workdir, name) for name in ("in", "out", "ck"))
+
+    def run(fails):
+        rows = decode_delimited(read_table(spark, src, schema=SCHEMA, streaming=True), ["time", "word"])
+        counts = running_count(rows, ["word"])
+        if fails:
+            counts = counts.withColumn("word", F.when(F.col("word") == "owl", F.raise_error(F.lit("made to fail"))).otherwise(F.col("word")))
+        run_to_end(write_stream(counts, out, ck, mode="complete"))
+
+    _write_batch(src, "b0.parquet", [_msg(0, "t,dog"), _msg(1, "t,cat")])
+    run(fails=True)
+    _write_batch(src, "b1.parquet", [_msg(2, "t,dog"), _msg(3, "t,owl")])
+    with pytest.raises(Exception, match="made to fail"):
+        run(fails=True)
+    assert {r.word: r["count"] for r in read_complete(spark, out).collect()} == {"dog": 1, "cat": 1}
+    run(fails=False)
+    assert {r.word: r["count"] for r in read_complete(spark, out).collect()} == {"dog": 2, "cat": 1, "owl": 1}
+
+
+def test_one_query_writes_to_several_topics(spark, workdir):
+    src, out, ck = (os.path.join(workdir, name) for name in ("in", "out", "ck"))
+    _write_batch(src, "b0.parquet", [("a", 0, 0, "x"), ("b", 0, 0, None), ("a", 0, 1, "ü")])
+    rows = read_table(spark, src, schema=SCHEMA, streaming=True).select("topic", F.col("offset").cast("string").alias("key"), "value")
+    run_to_end(write_topic(rows, None, ck, landing=out))
+    landed = read_landed_topics(spark, out)
+    assert sorted((r.topic, r.key.decode(), r.value and r.value.decode()) for r in landed.collect()) == [("a", "0", "x"), ("a", "1", "ü"), ("b", "0", None)]
+
+
+def test_rate_batches_are_repeatable(spark, workdir):
+    for name in ("first", "second"):
+        out, ck = os.path.join(workdir, name), os.path.join(workdir, f"{name}-ck")
+        for _ in range(2):  # each run takes the next micro-batch
+            ticks = read_rate_batches(spark, 50, start=1_700_000_000_000, advance=500, num_partitions=3)
+            run_to_end(write_stream(multiples(ticks, double_value=2, triple_value=3), out, ck))
+        rows = sorted(tuple(r) for r in read_output(spark, out).collect())
+        assert rows == [(v, 2 * v, 3 * v) for v in range(100)]
