@@ -104,8 +104,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of each document, learnt from the labels of two thirds; ``held_out`` marks the others."""
     docs = _documents(spark, tables_dir)
-    labels = spark.read.parquet(join_path(tables_dir, "labels.parquet")).where(_fold("doc_id", 3) != 1).select("doc_id", "quality")
-    model = preference.train(labelled_sample(docs.select("doc_id", "text"), labels, per_label=1500))
+    labels = spark.read.parquet(join_path(tables_dir, "labels.parquet")).select("doc_id", F.col("quality").alias("label"))
+    # Figures are made before the join, so that no text is shuffled.
+    known = docs.where((_fold("doc_id", 3) != 1) & (F.length("text") > 0)).select("doc_id", preference.figures("text").alias("figures"))
+    model = preference.train_on_table(known.join(labels, "doc_id"))
     scored = docs.select("doc_id", (_fold("doc_id", 3) == 1).alias("held_out"), preference.preference("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -38,6 +38,27 @@ def test_threshold_is_the_quantile_of_the_poor_share(examples):
     assert abs(below - sum(label == "0" for _, label in mixed)) <= 1
 
 
+def test_table_gives_the_model_of_all_its_texts(spark, examples):
+    rows = [(text, int(label)) for text, label in examples * 12] + [("A text without a label.", None)]
+    table = spark.createDataFrame(rows, "text string, label int").repartition(3)
+    known = table.select(preference.figures("text").alias("figures"), "label")
+    model, expected = preference.train_on_table(known), preference.train(examples * 12)
+    assert model.weights == pytest.approx(expected.weights, rel=1e-3, abs=1e-3)
+    assert model.threshold == pytest.approx(expected.threshold, rel=1e-3, abs=1e-3)
+    alone = preference.train_on_table(known.where("label = 1"))
+    assert alone.score("Some words.") == preference.train_on_table(known.where("false")).score("Some words.") == 0.5
+
+
+def test_long_texts_are_learnt_from(spark, make_docs, prose, workdir):
+    """All poor texts are invented noise of over 20,000 characters."""
+    poor = " ".join(["river### $$$stone"] * 1500)
+    texts = [poor if i % 3 == 0 else prose(60) for i in range(60)]
+    make_docs(texts).write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(60)], "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+    found = queries.quality_scores(spark, workdir).collect()
+    assert all(row["predicted"] == int(row["doc_id"] % 3 > 0) for row in found)
+
+
 def test_one_kind_of_label_and_no_labels():
     for known in ([], [("One text.", "1"), ("Another text.", "1")]):
         model = preference.train(known)
