@@ -188,13 +188,13 @@ def impression_click_join(spark: SparkSession, tables_dir: str, run_dir: str | N
 
     Impressions allow 60 minutes of lateness and clicks 120; the watermarks
     and the time bounds let Spark drop old join state.  Pairs are appended as
-    they are found.
+    they are found, so a run ends with its last input and leaves old state to the next one.
     """
     imps = impressions(spark, tables_dir, streaming=True).select(*IMPRESSION.fieldNames())
     clks = clicks(spark, tables_dir, streaming=True).select(*CLICK.fieldNames())
     pairs = _pairs(imps, clks, left_lateness="60 minutes", right_lateness="120 minutes").select(*PAIR_COLUMNS)
     paths = run_folder(spark, "impression_click_join", run_dir)
-    run_to_end(write_stream(pairs, paths["out"], paths["checkpoint"], mode="append"))
+    run_to_end(write_stream(pairs, paths["out"], paths["checkpoint"], mode="append", idle_batches=False))
     return read_output(spark, paths["out"])
 
 

@@ -104,3 +104,14 @@ def test_unsupported_output_path_is_refused_before_the_query_starts(spark, table
     source = spark.readStream.schema("value long").parquet(str(tables / "part0" / "rate_ticks.parquet"))
     with pytest.raises(ValueError, match="s3a://bucket/out"):
         write_stream(source.groupBy("value").count(), "s3a://bucket/out", "/tmp/unused", mode="update")
+
+
+def test_pairing_ends_with_its_last_input(spark, tables, workdir):
+    """Pairs are out as soon as they are found, so no micro-batch without input follows."""
+    target, run_dir = os.path.join(workdir, "in"), os.path.join(workdir, "run")
+    for part in (0, 1):
+        _land(tables, part, target)
+        ads.impression_click_join(spark, target, run_dir=run_dir)
+        batches = [name for name in os.listdir(f"{run_dir}/checkpoint/commits") if name.isdigit()]
+        assert len(batches) == part + 1
+    assert spark.conf.get("spark.sql.streaming.noDataMicroBatches.enabled") == "true"
